@@ -34,10 +34,29 @@ def movement_flows(
     """Zero-filled daily flows per site and product from the current valid movements."""
     current = M.current_movements(log.select("movement_id", "warehouse_id", "product_id", "movement_type",
                                              "quantity", "event_time", "recorded_at"))
+    return flows_from_current(current, warehouses, products, start, end)
+
+
+def flows_from_current(
+    current: DataFrame,
+    warehouses: DataFrame,
+    products: DataFrame,
+    start: dt.date = PERIOD_START,
+    end: dt.date = PERIOD_END,
+) -> DataFrame:
+    """Zero-filled daily flows from movements already reduced to one current version each."""
     valid = M.valid_movements(current, warehouses, products, start=start, end=end)
     return L.zero_fill(M.daily_flows(valid), start=start, end=end)
 
 
+def ledger_from_flows(
+    flows: DataFrame, warehouses: DataFrame, products: DataFrame, safety_days: int = 7, opening_days: int = 9
+) -> DataFrame:
+    """Floored daily ledger from zero-filled flows per site and product."""
+    capacity = L.storage_capacity(flows.select(*SERIES).distinct(), warehouses, products)
+    return L.daily_ledger(flows, capacity, safety_days=safety_days, opening_days=opening_days)
+
+
 def movement_ledger(
     log: DataFrame,
     warehouses: DataFrame,
@@ -54,8 +73,7 @@ def movement_ledger(
     ``max_storage``) for the analytics below.
     """
     flows = movement_flows(log, warehouses, products, start, end)
-    capacity = L.storage_capacity(flows.select(*SERIES).distinct(), warehouses, products)
-    return L.daily_ledger(flows, capacity, safety_days=safety_days, opening_days=opening_days)
+    return ledger_from_flows(flows, warehouses, products, safety_days, opening_days)
 
 
 LEDGER_COLUMNS = [

@@ -41,8 +41,9 @@ def mix_products(mix: DataFrame, products: DataFrame) -> DataFrame:
 def split_targets(targets: DataFrame, mix: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct target and mix line: ``gwh = GWh * share`` and whole ``units``.
 
-    Output adds ``product_id, line, share, capacity_kwh, gwh`` (exact decimal)
-    and ``units`` to the target columns.  A zero target gives zero units.
+    Output adds ``product_id, line, share, capacity_kwh, line_gwh`` (exact
+    decimal) and ``units`` to the target columns.  A zero target gives zero
+    units.
     """
     lines = mix_products(mix, products)
     paired = explode_parameters(
@@ -53,7 +54,7 @@ def split_targets(targets: DataFrame, mix: DataFrame, products: DataFrame) -> Da
     gwh = F.col("GWh") * F.col("share")
     kwh = exact(F.col("capacity_kwh"))
     units = F.when(kwh > 0, idiv(gwh * F.lit(10**6).cast("decimal(38,0)"), kwh))
-    return paired.withColumn("gwh", gwh).withColumn("units", units)
+    return paired.withColumn("units", units).withColumn("line_gwh", gwh)
 
 
 def allocate_to_sites(units: DataFrame, routes: DataFrame) -> DataFrame:

@@ -13,14 +13,12 @@ from pyspark.sql import types as T
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a header CSV file set at ``path``, replacing earlier output.
 
-    Nulls are written as empty fields and empty strings as ``""`` so both
-    survive a read back.
+    Nulls are written as empty fields and empty strings as ``""`` (Spark's
+    defaults) so both survive a read back; surrounding spaces are kept.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
-        .option("nullValue", None)
-        .option("emptyValue", '""')
         .option("escapeQuotes", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
