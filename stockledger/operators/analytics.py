@@ -49,6 +49,27 @@ def flows_from_current(
     return L.zero_fill(M.daily_flows(valid), start=start, end=end)
 
 
+def ledger_from_current(
+    current: DataFrame,
+    warehouses: DataFrame,
+    products: DataFrame,
+    safety_days: int = 7,
+    opening_days: int = 9,
+    start: dt.date = PERIOD_START,
+    end: dt.date = PERIOD_END,
+) -> DataFrame:
+    """Floored daily ledger from movements already reduced to one current version each.
+
+    Shuffles: the daily aggregate, then the daily rows by series for the
+    zero-fill; the storage limit is a broadcast lookup and the run windows
+    reuse the series partitioning.
+    """
+    valid = M.valid_movements(current, warehouses, products, start=start, end=end)
+    flows = L.zero_fill(M.daily_flows(valid), start=start, end=end)
+    with_limit = L.storage_capacity(flows, warehouses, products)
+    return L.daily_ledger(with_limit, safety_days=safety_days, opening_days=opening_days)
+
+
 def ledger_from_flows(
     flows: DataFrame, warehouses: DataFrame, products: DataFrame, safety_days: int = 7, opening_days: int = 9
 ) -> DataFrame:
@@ -72,8 +93,9 @@ def movement_ledger(
     ``net_cum``, ``net_cum_min``, ``run_shipped``, ``run_days``,
     ``max_storage``) for the analytics below.
     """
-    flows = movement_flows(log, warehouses, products, start, end)
-    return ledger_from_flows(flows, warehouses, products, safety_days, opening_days)
+    current = M.current_movements(log.select("movement_id", "warehouse_id", "product_id", "movement_type",
+                                             "quantity", "event_time", "recorded_at"))
+    return ledger_from_current(current, warehouses, products, safety_days, opening_days, start, end)
 
 
 LEDGER_COLUMNS = [

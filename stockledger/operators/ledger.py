@@ -39,23 +39,30 @@ def zero_fill(
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
     flows: Sequence[str] = FLOW_COLUMNS,
-    extra_series: DataFrame | None = None,
 ) -> DataFrame:
-    """Give every series a row for each day of ``start..end``; missing flows are 0.
-
-    The series are those present in ``daily`` (plus ``extra_series`` when
-    given).  Days are generated per series with ``sequence`` + ``explode``
-    rather than a join against a calendar, and joined back to the recorded
-    days on the full key.
+    """Give every series in ``daily`` a row for each day of ``start..end``; missing flows are 0.
+
+    ``daily`` holds at most one row per series and date, all within the
+    period.  Each recorded day is expanded in place to itself plus the
+    unrecorded days up to the next recorded one (and, for a series' first
+    recorded day, the days since ``start``), using a ``lead``/``lag`` window
+    over the series.  No self-join and no lookup: one shuffle of the daily
+    aggregates by series, and the output stays partitioned by series, so run
+    windows on (series, quarter) need no further shuffle.
     """
     keys = list(series)
-    found = daily.select(*keys).distinct()
-    if extra_series is not None:
-        found = found.unionByName(extra_series.select(*keys)).distinct()
-    grid = found.withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    filled = grid.join(daily.select(*keys, "date", *flows), [*keys, "date"], "left")
-    return filled.select(
-        *keys, "date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in flows]
+    w = Window.partitionBy(*keys).orderBy("date")
+    d = F.col("date")
+    nxt = F.coalesce(F.lead("date").over(w), F.date_add(F.lit(end), 1))
+    first = F.lag("date").over(w).isNull()
+    empty = F.array().cast("array<date>")
+    before = F.when(first & (d > F.lit(start)), F.sequence(F.lit(start), F.date_sub(d, 1))).otherwise(empty)
+    after = F.when(F.date_sub(nxt, 1) > d, F.sequence(F.date_add(d, 1), F.date_sub(nxt, 1))).otherwise(empty)
+    spread = daily.select(*keys, d.alias("_recorded"), *flows, F.concat(before, F.array(d), after).alias("_dates"))
+    days = spread.select(*keys, "_recorded", *flows, F.explode("_dates").alias("date"))
+    on_day = F.col("date") == F.col("_recorded")
+    return days.select(
+        *keys, "date", *[F.when(on_day, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in flows]
     )
 
 
@@ -164,21 +171,25 @@ def reorder_flag(closing: Column, safety: Column) -> Column:
 
 def daily_ledger(
     flows: DataFrame,
-    capacity: DataFrame,
+    capacity: DataFrame | None = None,
     series: Sequence[str] = SERIES,
     safety_days: int = 7,
     opening_days: int = 9,
 ) -> DataFrame:
     """Build the daily stock ledger from zero-filled daily flows.
 
-    ``flows`` has ``series`` columns, ``date`` and the three flow columns;
-    ``capacity`` has ``warehouse_id, product_id, max_storage``.  Adds
-    ``quarter``, ``closing_stock``, ``safety_stock``, ``reorder_flag`` and
+    ``flows`` has ``series`` columns, ``date`` and the three flow columns, and
+    either a ``max_storage`` column or a ``capacity`` table with
+    ``warehouse_id, product_id, max_storage``.  Adds ``quarter`` (unless
+    present), ``closing_stock``, ``safety_stock``, ``reorder_flag`` and
     ``capacity_utilization_pct``.
     """
     run = [*series, "quarter"]
-    df = flows.join(capacity.select("warehouse_id", "product_id", "max_storage"), ["warehouse_id", "product_id"], "left")
-    df = with_quarter(df)
+    df = flows
+    if capacity is not None:
+        df = df.join(capacity.select("warehouse_id", "product_id", "max_storage"), ["warehouse_id", "product_id"], "left")
+    if "quarter" not in df.columns:
+        df = with_quarter(df)
     df = days_of_cover(df, run, safety_days, opening_days)
     df = running_stock(df, run)
     return df.withColumn("reorder_flag", reorder_flag(F.col("closing_stock"), F.col("safety_stock"))).withColumn(

@@ -107,8 +107,8 @@ def valid_movements(
     """
     t, q = F.col("type"), F.col("quantity")
     quantity_ok = F.when(t == "ADJ", q.isNotNull()).otherwise(q > 0)
-    site_ids = warehouses.select(F.col("id").alias("warehouse_id")).distinct()
-    product_ids = products.select(F.col("id").alias("product_id")).distinct()
+    site_ids = warehouses.select(F.col("id").alias("warehouse_id"))
+    product_ids = products.select(F.col("id").alias("product_id"))
     return (
         current.withColumn("type", normalized_type("movement_type"))
         .where(t.isin(*types) & quantity_ok & _in_period("event_time", start, end))

@@ -100,8 +100,7 @@ def reorder_alerts(warehouses: DataFrame, products: DataFrame) -> Callable[[Data
     """Site-product days closing below safety stock, from current versions."""
 
     def compute(current: DataFrame) -> DataFrame:
-        flows = A.flows_from_current(current, warehouses, products)
-        ledger = A.ledger_from_flows(flows, warehouses, products)
+        ledger = A.ledger_from_current(current, warehouses, products)
         return ledger.where(F.col("reorder_flag")).select(
             "warehouse_id", "product_id", "date", "closing_stock", F.col("safety_stock").cast("long")
         )
