@@ -160,8 +160,12 @@ def storage_capacity(
 
 
 def capacity_utilization(closing: Column, max_storage: Column) -> Column:
-    """``min(100, closing / max_storage * 100)`` rounded half up to 2 places; null without a limit."""
-    return F.least(F.lit(100.0), round_ratio(closing * 100, max_storage, 2))
+    """``min(100, closing / max_storage * 100)`` rounded half up to 2 places; null without a limit.
+
+    ``least`` skips nulls, so the missing-limit case is kept null explicitly.
+    """
+    pct = round_ratio(closing * 100, max_storage, 2)
+    return F.when(pct.isNotNull(), F.least(F.lit(100.0), pct))
 
 
 def reorder_flag(closing: Column, safety: Column) -> Column:

@@ -120,7 +120,8 @@ cap AS (
 SELECT p.region, p.dt AS date, p.quarter_label AS quarter, p.warehouse_id, p.product_id,
        p.units_received, p.units_produced, p.units_shipped, f.closing_stock,
        f.closing_stock < p.safety_stock AS reorder_flag,
-       least(100.0, """ + ratio("f.closing_stock * 100", "c.max_storage", 2) + """) AS capacity_utilization_pct
+       least(100.0, """ + ratio("f.closing_stock * 100", "c.max_storage", 2) + """)
+         + CASE WHEN c.max_storage IS NULL THEN NULL ELSE 0 END AS capacity_utilization_pct
 FROM pr p
 JOIN fold f ON f.region = p.region AND f.warehouse_id = p.warehouse_id AND f.product_id = p.product_id
  AND f.quarter_label = p.quarter_label AND f.day_no = p.day_no

@@ -114,7 +114,8 @@ cap AS (
 ledger AS (
   SELECT p.*, f.closing_stock, c.max_storage,
          f.closing_stock < p.safety_stock AS reorder_flag,
-         least(100.0, """ + ratio("f.closing_stock * 100", "c.max_storage", 2) + """) AS capacity_utilization_pct
+         least(100.0, """ + ratio("f.closing_stock * 100", "c.max_storage", 2) + """)
+         + CASE WHEN c.max_storage IS NULL THEN NULL ELSE 0 END AS capacity_utilization_pct
   FROM planned p
   JOIN fold f ON f.warehouse_id = p.warehouse_id AND f.product_id = p.product_id
              AND f.quarter = p.quarter AND f.day_no = p.day_no

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Read-side null marker: what the CSV reader returns for an unquoted empty field.
+NULL_MARKER = "\u0000"
+
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a header CSV file set at ``path``, replacing earlier output.
@@ -30,11 +33,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV file set with a declared schema, failing on bad input.
 
     ``enforceSchema=False`` makes Spark check each file's header against the
-    schema's field names and order; FAILFAST rejects malformed values.
+    schema's field names and order; FAILFAST rejects malformed values.  An
+    unquoted empty field reads as null and a quoted ``""`` as an empty
+    string: the null marker is set to a control character that text in these
+    files never holds.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", NULL_MARKER)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
