@@ -36,19 +36,24 @@ def _current_valid(spark: SparkSession, data_dir: str, types=M.FLOW_TYPES) -> Da
 def movements_to_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily ledger from the movement log and write it, partitioned by quarter.
 
-    Invalid current movements are written to a quarantine output with their
-    reason.  Both outputs are replaced on rerun; the ledger is returned as
-    read back from its output.
+    The log is reduced to current versions and classified once, and that
+    table is written (one shuffle of the log, and a lineage cut).  Invalid
+    versions go to a quarantine output with their reason; the ledger is built
+    from the valid ones.  Outputs are replaced on rerun; the ledger is
+    returned as read back.
     """
     log, sites, kinds = _inputs(spark, data_dir)
     root = f"{output_dir(spark)}/movements_to_daily_ledger"
-    current = M.current_movements(log)
-    quarantine = M.with_reason(current, sites, kinds).where(F.col("reason").isNotNull())
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    ledger = A.movement_ledger(log, sites, kinds).select(*A.LEDGER_COLUMNS)
+    current = M.current_movements(log.drop("note", "reference"))
+    M.with_reason(current, sites, kinds).write.mode("overwrite").parquet(f"{root}/classified")
+    classified = spark.read.parquet(f"{root}/classified")
+    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    ledger = A.ledger_from_current(
+        classified.where(F.col("reason").isNull()).drop("type", "reason"), sites, kinds
+    ).select(*A.LEDGER_COLUMNS)
+    # The ledger is partitioned by series; each task writes one sorted file per quarter it holds.
     (
-        ledger.repartition("quarter")
-        .sortWithinPartitions("warehouse_id", "product_id", "date")
+        ledger.sortWithinPartitions("quarter", "warehouse_id", "product_id", "date")
         .write.mode("overwrite")
         .partitionBy("quarter")
         .parquet(f"{root}/ledger")
@@ -91,12 +96,18 @@ def duplicate_movement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_input(spark, data_dir, "stock_movements")
     rows = log.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
     distinct_rows = log.distinct().groupBy("source").agg(F.count(F.lit(1)).alias("_distinct"))
+    # A movement is corrected when it has two or more distinct recorded_at values anywhere in the
+    # log; it counts under every source it has rows in.
+    corrected = (
+        log.select("movement_id", "recorded_at").distinct()
+        .groupBy("movement_id").agg((F.count(F.lit(1)) >= 2).alias("_corrected"))
+    )
     versions = (
-        log.select("source", "movement_id", "recorded_at").distinct()
-        .groupBy("source", "movement_id").agg(F.count(F.lit(1)).alias("_v"))
+        log.select("source", "movement_id").distinct()
+        .join(corrected, "movement_id")
         .groupBy("source").agg(
             F.count(F.lit(1)).alias("n_movements"),
-            F.count_if(F.col("_v") >= 2).alias("n_corrected"),
+            F.count_if(F.col("_corrected")).alias("n_corrected"),
         )
     )
     out = rows.join(distinct_rows, "source").join(versions, "source")

@@ -57,9 +57,10 @@ FROM (SELECT DISTINCT * FROM stock_movements) GROUP BY ALL
 DUPLICATE_MOVEMENT_AUDIT_SQL = """
 WITH r AS (SELECT source, COUNT(*) AS n_rows FROM stock_movements GROUP BY 1),
 d AS (SELECT source, COUNT(*) AS n_distinct FROM (SELECT DISTINCT * FROM stock_movements) GROUP BY 1),
+g AS (SELECT movement_id, COUNT(DISTINCT recorded_at) AS nv FROM stock_movements GROUP BY 1),
 v AS (
-  SELECT source, COUNT(*) AS n_movements, COUNT(*) FILTER (WHERE nv >= 2) AS n_corrected
-  FROM (SELECT source, movement_id, COUNT(DISTINCT recorded_at) AS nv FROM stock_movements GROUP BY 1, 2)
+  SELECT s.source, COUNT(*) AS n_movements, COUNT(*) FILTER (WHERE g.nv >= 2) AS n_corrected
+  FROM (SELECT DISTINCT source, movement_id FROM stock_movements) s JOIN g USING (movement_id)
   GROUP BY 1
 )
 SELECT r.source, r.n_rows, r.n_rows - d.n_distinct AS n_resent, v.n_movements, v.n_corrected
