@@ -209,7 +209,7 @@ def product_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_documents(spark: SparkSession, data_dir: str, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_documents(spark: SparkSession, data_dir: str, exact_below: int = 400) -> DataFrame:
     """Approximate distinct document references per site and event month.
 
     A HyperLogLog++ sketch (1% relative error) sizes every group in one pass.
@@ -263,3 +263,21 @@ def plan_vs_actual_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
         (a - p).alias("gap"),
         round_ratio(a * 100, p, 1).alias("attainment_pct"),
     )
+
+
+def storage_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage limit in units for every routed site and product."""
+    routes, sites, kinds = (read_input(spark, data_dir, n) for n in ("routes", "warehouses", "products"))
+    pairs = routes.select("warehouse_id", "product_id").distinct()
+    return L.storage_capacity(pairs, sites, kinds).select("warehouse_id", "product_id", "max_storage")
+
+
+def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site-product-quarter run of the movement ledger: shipped total, days, safety and opening stock."""
+    ledger = movement_ledger(spark, data_dir)
+    return ledger.groupBy("warehouse_id", "product_id", F.col("quarter").alias("quarter_label")).agg(
+        F.first("run_shipped").alias("run_shipped"),
+        F.first("run_days").alias("run_days"),
+        F.first("safety_stock").alias("safety_stock"),
+        F.first("opening_stock").alias("opening_stock"),
+    )

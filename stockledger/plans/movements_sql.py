@@ -287,3 +287,18 @@ SELECT * EXCLUDE (rn)
 FROM (SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY recorded_at DESC) AS rn FROM stock_movements)
 WHERE rn = 1
 """
+
+STORAGE_CAPACITY_SQL = """
+SELECT r.warehouse_id, r.product_id,
+       CASE WHEN g.c6 IS NULL OR k.k100 IS NULL OR k.k100 <= 0 THEN NULL
+            ELSE greatest(1, (4 * g.c6) // k.k100) END AS max_storage
+FROM (SELECT DISTINCT warehouse_id, product_id FROM routes) r
+LEFT JOIN (SELECT id, CAST(TRY_CAST(trim(capacity_gwh) AS DECIMAL(38,6)) * 1000000 AS HUGEINT) AS c6 FROM warehouses) g
+  ON g.id = r.warehouse_id
+LEFT JOIN (SELECT id, CAST(round(capacity_kWh * 100) AS BIGINT) AS k100 FROM products) k ON k.id = r.product_id
+"""
+
+DAYS_OF_COVER_SQL = with_ctes(FLOWS, """
+SELECT warehouse_id, product_id, quarter AS quarter_label, SUM(shipped) AS run_shipped, COUNT(*) AS run_days,
+       (7 * SUM(shipped)) // COUNT(*) AS safety_stock, (9 * SUM(shipped)) // COUNT(*) AS opening_stock
+FROM flows GROUP BY ALL""")

@@ -59,4 +59,9 @@ def reference_sql() -> dict[str, str]:
         "stream_reorder_alerts": M.STREAM_REORDER_ALERTS_SQL,
         "stream_hourly_site_shipments": M.STREAM_HOURLY_SITE_SHIPMENTS_SQL,
         "upsert_current_movements": M.UPSERT_CURRENT_MOVEMENTS_SQL,
+        "dim_warehouse": S.DIM_WAREHOUSE_SQL,
+        "dim_product": S.DIM_PRODUCT_SQL,
+        "fact_daily_inventory": S.FACT_DAILY_INVENTORY_SQL,
+        "storage_capacity": M.STORAGE_CAPACITY_SQL,
+        "days_of_cover": M.DAYS_OF_COVER_SQL,
     }

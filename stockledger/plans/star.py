@@ -182,3 +182,20 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site dimension: every site row, renamed and typed for the star schema."""
+    return S.dim_warehouse(read_input(spark, data_dir, "warehouses"))
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: every product row, renamed and typed for the star schema."""
+    return S.dim_product(read_input(spark, data_dir, "products"))
+
+
+def fact_daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table: loadable ledger rows, numbered 1..N in load order, with typed measures."""
+    ledger, warehouses, products = _read(spark, data_dir, "daily_inventory", "warehouses", "products")
+    good, _ = split_fact_rows(ledger, warehouses, products)
+    return S.surrogate_key(S.fact_daily_inventory(good), S.ledger_load_order(good))

@@ -144,3 +144,25 @@ SELECT region, quarter || ' ' || CAST(year AS VARCHAR) AS quarter_label, quarter
        MAX(CASE WHEN line = 'home' THEN (e * 100) // k100 END) AS home_units
 FROM j GROUP BY region, quarter, year
 """
+
+DIM_WAREHOUSE_SQL = """
+SELECT id AS warehouse_id, name AS warehouse_name, state, country, Product AS primary_product,
+       TRY_CAST(trim(capacity_gwh) AS DECIMAL(10,2)) AS capacity_gwh, status, opened_year
+FROM warehouses
+"""
+
+DIM_PRODUCT_SQL = """
+SELECT id AS product_id, name AS product_name, type AS product_type,
+       TRY_CAST(capacity_kWh AS DECIMAL(10,2)) AS capacity_kwh, TRY_CAST(unit_weight_tons AS DECIMAL(10,3)) AS unit_weight_tons
+FROM products
+"""
+
+FACT_DAILY_INVENTORY_SQL = _LOADED + f"""
+SELECT row_number() OVER (ORDER BY {label_index('quarter')} NULLS FIRST, quarter NULLS FIRST,
+         warehouse_id NULLS FIRST, product_id NULLS FIRST, date NULLS FIRST, units_received NULLS FIRST,
+         units_produced NULLS FIRST, units_shipped NULLS FIRST, closing_stock NULLS FIRST,
+         reorder_flag NULLS FIRST, capacity_utilization_pct NULLS FIRST) AS id,
+       date AS date_key, quarter AS quarter_label, warehouse_id, product_id, units_received, units_produced,
+       units_shipped, closing_stock, reorder_flag, CAST(capacity_utilization_pct AS DECIMAL(6,2)) AS capacity_utilization_pct
+FROM f WHERE loaded
+"""
