@@ -23,6 +23,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("version", T.StringType(), False),
         T.StructField("published_at", T.TimestampType(), False),
         T.StructField("tables", T.ArrayType(T.StringType()), False),
+        T.StructField("batch_id", T.LongType(), True),
     ]
 )
 
@@ -32,12 +33,14 @@ def publish_tables(
     location: str,
     partition_by: dict[str, list[str]] | None = None,
     sort_within: dict[str, list[str]] | None = None,
+    batch_id: int | None = None,
 ) -> str:
     """Write ``tables`` as a new version under ``location`` and commit it; returns the version.
 
     ``partition_by`` and ``sort_within`` optionally give per-table partition
     columns and an in-file sort, so readers can prune partitions and skip row
-    groups by Parquet statistics.
+    groups by Parquet statistics.  ``batch_id`` tags the version with the
+    streaming micro-batch that produced it (see :func:`last_batch_id`).
     """
     if not tables:
         raise ValueError("nothing to publish")
@@ -53,7 +56,8 @@ def publish_tables(
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{version}/{name}")
     entry = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], _MANIFEST_SCHEMA
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables), batch_id)],
+        _MANIFEST_SCHEMA,
     )
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return version
@@ -68,6 +72,16 @@ def current_version(spark: SparkSession, location: str) -> str:
     return row["version"]
 
 
+def last_batch_id(spark: SparkSession, location: str) -> int | None:
+    """The micro-batch id of the newest committed version, or None when there is none."""
+    try:
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{location.rstrip('/')}/{MANIFEST}")
+        row = manifest.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("batch_id").first()
+    except Exception:
+        return None
+    return None if row is None else row["batch_id"]
+
+
 def read_published(spark: SparkSession, location: str, name: str, version: str | None = None) -> DataFrame:
     """Read table ``name`` of the current (or given) version under ``location``."""
     v = version or current_version(spark, location)
