@@ -58,3 +58,17 @@ def round_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
 def round_half_up(value: Column, scale: int) -> Column:
     """Round an exact value half away from zero, returned as a double."""
     return F.round(exact(value), scale).cast("double")
+
+
+def round_ratio_int(numerator: Column, denominator: Column, scale: int) -> Column:
+    """:func:`round_ratio` for integer columns in long arithmetic (fast; no decimal objects).
+
+    For per-row use where ``|numerator| * 2 * 10^scale`` stays well inside a
+    long, such as stock against a storage limit.
+    """
+    n = numerator.cast("long")
+    d = denominator.cast("long")
+    q = idiv(F.abs(n) * F.lit(2 * 10**scale) + F.abs(d), F.abs(d) * F.lit(2))
+    negative = (n < 0) != (d < 0)
+    signed = F.when(negative & (n != 0), -q).otherwise(q)
+    return F.when(d != 0, signed.cast("double") / F.lit(float(10**scale)))

@@ -9,8 +9,6 @@ partition is bounded by the number of days in the period.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,16 +243,16 @@ def alert_rule_comparison(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     the ledger with one conditional count per rule.
     """
     rows = parameter_rows(rules.select("rule", "basis", "opening", "safety"))
-    s = F.col("run_shipped").cast("decimal(38,0)")
-    n = F.col("run_days")
+    s = F.col("run_shipped").cast("long")
+    n = F.col("run_days").cast("long")
     counts = []
     for i, r in enumerate(rows):
-        o = F.lit(r["opening"]).cast("decimal(6,2)")
-        t = F.lit(r["safety"]).cast("decimal(6,2)")
+        # Rule levels have two decimals: scale them to integers so the per-row work stays in longs.
+        o100, t100 = int(r["opening"] * 100), int(r["safety"] * 100)
         if r["basis"] == "days":
-            opening, threshold = idiv(o * s, n), idiv(t * s, n)
+            opening, threshold = idiv(s * o100, n * 100), idiv(s * t100, n * 100)
         elif r["basis"] == "volume_share":
-            opening, threshold = idiv(o * s, F.lit(1)), idiv(t * s, F.lit(1))
+            opening, threshold = idiv(s * o100, F.lit(100)), idiv(s * t100, F.lit(100))
         else:
             raise ValueError(f"unknown alert basis {r['basis']!r}")
         closing = L.floored_stock(opening)
@@ -384,7 +382,3 @@ def product_mix_drift(
         round_ratio(planned_exact, F.lit(1), 2).alias("planned_share_pct"),
         round_ratio(F.col("_e") * 100 - planned_exact * F.col("_t"), F.col("_t"), 2).alias("drift_pp"),
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

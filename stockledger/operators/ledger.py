@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import PERIOD_END, PERIOD_START, quarter_label
-from stockledger.functions.numeric import exact, idiv, round_ratio
+from stockledger.functions.numeric import exact, idiv, round_ratio_int
 
 FLOW_COLUMNS = ("units_shipped", "units_produced", "units_received")
 SERIES = ("warehouse_id", "product_id")
@@ -139,32 +139,47 @@ def running_stock(
 def storage_capacity(
     pairs: DataFrame, warehouses: DataFrame, products: DataFrame, fraction: str = "0.04"
 ) -> DataFrame:
-    """Add ``max_storage``, the storage limit in units, to site x product ``pairs``.
+    """Add ``max_storage``, the storage limit in units, to rows keyed by site and product.
 
     ``trunc(capacity_gwh * 10^6 / capacity_kWh * fraction)``, at least 1, in
     exact arithmetic.  The site capacity is typed text: it is trimmed, and a
-    value that is not a number gives a null limit.
+    value that is not a number gives a null limit.  The decimals are scaled
+    to integers once per site (micro-GWh) and product (centi-kWh), so the
+    per-row work is one long division: ``limit = gwh_u * 10^6 * fraction * 100
+    / (kwh_c * 10^6)``.
     """
-    sites = warehouses.select(F.col("id").alias("warehouse_id"), "capacity_gwh")
-    kinds = products.select(F.col("id").alias("product_id"), F.col("capacity_kWh").alias("_kwh"))
     gwh = F.trim(F.col("capacity_gwh")).try_cast("decimal(38,6)")
-    kwh = exact(F.col("_kwh"))
-    scaled = gwh * F.lit(10**6).cast("decimal(38,0)") * F.lit(fraction).cast("decimal(10,6)")
-    raw = F.when(kwh > 0, idiv(scaled, kwh))
+    sites = warehouses.select(
+        F.col("id").alias("warehouse_id"), (gwh * F.lit(10**6)).cast("long").alias("_gwh_u")
+    )
+    kinds = products.select(
+        F.col("id").alias("product_id"), (exact(F.col("capacity_kWh")) * F.lit(100)).cast("long").alias("_kwh_c")
+    )
+    # fraction * 100 as an exact integer ratio num / den (0.04 -> 4 / 1).
+    num, den = _as_ratio(fraction)
+    raw = F.when(F.col("_kwh_c") > 0, idiv(F.col("_gwh_u") * num, F.col("_kwh_c") * den))
     return (
         pairs.join(sites, "warehouse_id", "left")
         .join(F.broadcast(kinds), "product_id", "left")
-        .withColumn("max_storage", F.when(raw.isNotNull(), F.greatest(raw, F.lit(1))))
-        .drop("capacity_gwh", "_kwh")
+        .withColumn("max_storage", F.when(raw.isNotNull(), F.greatest(raw, F.lit(1).cast("long"))))
+        .drop("_gwh_u", "_kwh_c")
     )
 
 
+def _as_ratio(fraction: str) -> tuple[int, int]:
+    """``fraction * 100`` as integers (numerator, denominator), exactly."""
+    from fractions import Fraction
+
+    f = Fraction(fraction) * 100
+    return f.numerator, f.denominator
+
+
 def capacity_utilization(closing: Column, max_storage: Column) -> Column:
     """``min(100, closing / max_storage * 100)`` rounded half up to 2 places; null without a limit.
 
     ``least`` skips nulls, so the missing-limit case is kept null explicitly.
     """
-    pct = round_ratio(closing * 100, max_storage, 2)
+    pct = round_ratio_int(closing * 100, max_storage, 2)
     return F.when(pct.isNotNull(), F.least(F.lit(100.0), pct))
 
 

@@ -84,7 +84,7 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _overflows(value, precision: int, scale: int):
+def overflows(value, precision: int, scale: int):
     """True when a non-null value, rounded half up to ``scale``, needs more than ``precision`` digits."""
     x = exact(value)
     limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
@@ -114,7 +114,7 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
             value = F.col(column)
             if name == "warehouses":
                 value = F.trim(value).try_cast("decimal(38,6)")
-            checks.append((column, "overflow", _overflows(value, p, s)))
+            checks.append((column, "overflow", overflows(value, p, s)))
         if not checks:
             continue
         counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])

@@ -155,9 +155,3 @@ def ledger_load_order(ledger: DataFrame) -> list:
         F.col("date").asc_nulls_first(),
         *[F.col(c).asc_nulls_first() for c in rest],
     ]
-
-
-def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Add ``incoming`` rows whose ``key`` is new; existing rows win on collisions."""
-    fresh = incoming.join(existing.select(key).distinct(), key, "left_anti")
-    return existing.unionByName(fresh)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators import merge
-from stockledger.plans.reports import STANDARD_REPORTS
+from stockledger.plans.reports import report_inputs, standard_reports
 from stockledger.schemas import DAILY_INVENTORY
 from stockledger.session import output_dir
 from stockledger.sources.csv import csv_scan, csv_sink
@@ -37,8 +37,8 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nine standard reports, write each to its own output, and count their rows."""
     root = f"{output_dir(spark)}/reports/{data_key(data_dir)}"
     counts = []
-    for name, report in STANDARD_REPORTS.items():
-        report(spark, data_dir).write.mode("overwrite").parquet(f"{root}/{name}")
+    for name, report in standard_reports(*report_inputs(spark, data_dir)).items():
+        report.write.mode("overwrite").parquet(f"{root}/{name}")
         counts.append(
             spark.read.parquet(f"{root}/{name}")
             .agg(F.count(F.lit(1)).alias("n_rows"))

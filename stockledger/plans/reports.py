@@ -106,7 +106,27 @@ def qoq_energy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy(quarter_label_index("quarter_label"))
 
 
-# The nine standard reports, by name, as run by the report refresh job.
+def standard_reports(ledger: DataFrame, sites: DataFrame, products: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
+    """The nine standard reports over one set of inputs, by name, each in its usual order."""
+    return {
+        "target_attainment": R.target_attainment(ledger, products, targets).orderBy("quarter_label"),
+        "monthly_shipments": R.monthly_shipments(ledger, sites).orderBy("year", "month", "warehouse_name"),
+        "utilization_summary": R.utilization_summary(ledger, sites).orderBy("warehouse_name", "quarter_label"),
+        "reorder_frequency": R.reorder_frequency(ledger, sites).orderBy("warehouse_name", "quarter_label"),
+        "production_gap": R.production_gap(ledger, sites).orderBy("warehouse_name", "quarter_label"),
+        "weekday_weekend": R.weekday_weekend(ledger, sites).orderBy("warehouse_name", "day_type"),
+        "top_shipment_days": R.top_shipment_days(ledger, sites, products),
+        "qoq_growth": R.qoq_growth(ledger, products, targets).orderBy("current_quarter", "product_name"),
+        "health_scorecard": R.health_scorecard(ledger, sites, products).orderBy("warehouse_name", "product_name"),
+    }
+
+
+def report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The exported ledger, sites, products and targets, each read once."""
+    return _ledger(spark, data_dir), _sites(spark, data_dir), _products(spark, data_dir), _targets(spark, data_dir)
+
+
+# The nine standard reports, by name.
 STANDARD_REPORTS = {
     "target_attainment": target_attainment,
     "monthly_shipments": monthly_shipments,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stockledger.functions.calendar import parse_date_text
 from stockledger.operators import quality as Q
 from stockledger.operators import star as S
-from stockledger.operators.quality import _overflows
 from stockledger.schemas import INPUTS
 from stockledger.session import output_dir
 from stockledger.sources.store import publish_tables, read_published
@@ -107,7 +106,7 @@ def split_fact_rows(ledger: DataFrame, warehouses: DataFrame, products: DataFram
         .when(F.col("_site").isNull(), "unknown_site")
         .when(F.col("_product").isNull(), "unknown_product")
         .when(null_measure, "null_measure")
-        .when(_overflows(F.col("capacity_utilization_pct"), 6, 2), "utilization_overflow")
+        .when(Q.overflows(F.col("capacity_utilization_pct"), 6, 2), "utilization_overflow")
     )
     tagged = df.withColumn("reason", reason).drop("_site", "_product")
     good = tagged.where(F.col("reason").isNull()).drop("reason")
