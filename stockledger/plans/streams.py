@@ -21,8 +21,12 @@ def _source(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/stock_movement[s].parquet"
 
 
+# Layout version of the stream state; a change of state layout starts new checkpoints.
+STATE_LAYOUT = "v2"
+
+
 def _locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    root = f"{output_dir(spark)}/streams/{name}/{data_key(data_dir)}"
+    root = f"{output_dir(spark)}/streams/{STATE_LAYOUT}/{name}/{data_key(data_dir)}"
     return f"{root}/result", f"{root}/checkpoint"
 
 
