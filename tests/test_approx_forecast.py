@@ -96,3 +96,25 @@ def test_replan_conserves_units(spark, data_dirs):
         F.first("units").alias("u"), F.sum("replanned_units").alias("r"), F.sum("route_share_units").alias("s")
     ).collect()
     assert groups and all(g.u == g.r == g.s for g in groups)
+
+
+def test_replan_splits_by_net_need(spark):
+    from decimal import Decimal
+
+    units = spark.createDataFrame([("R", "Q2 2026", 2026, "P", 100)], "region string, quarter_label string, year int, product_id string, units long")
+    routes = spark.createDataFrame(
+        [("R", "P", "A", 1, Decimal("0.5000"), 2020), ("R", "P", "B", 2, Decimal("0.5000"), 2020), ("R", "P", "C", 3, Decimal("0.0000"), 2030)],
+        "region string, product_id string, warehouse_id string, priority int, share decimal(5,4), active_from_year int",
+    )
+    forecast = spark.createDataFrame([("A", "P", 50.0), ("B", "P", 20.0)], "warehouse_id string, product_id string, forecast_units double")
+    stock = spark.createDataFrame([("A", "P", 20), ("B", "P", 10)], "warehouse_id string, product_id string, current_stock long")
+    out = {r.warehouse_id: r for r in FC.demand_driven_replan(units, routes, forecast, stock).collect()}
+    # Needs 30 and 10: 100 units split 3:1; route C is not open yet.
+    assert set(out) == {"A", "B"}
+    assert (out["A"].need, out["B"].need) == (30, 10)
+    assert (out["A"].replanned_units, out["B"].replanned_units) == (75, 25)
+    assert (out["A"].route_share_units, out["B"].route_share_units) == (50, 50)
+    # No need anywhere: the route shares apply.
+    stock_full = spark.createDataFrame([("A", "P", 90), ("B", "P", 90)], "warehouse_id string, product_id string, current_stock long")
+    out = {r.warehouse_id: r.replanned_units for r in FC.demand_driven_replan(units, routes, forecast, stock_full).collect()}
+    assert out == {"A": 50, "B": 50}
