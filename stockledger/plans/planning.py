@@ -98,12 +98,20 @@ def plan_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily plan ledger: the plan's flows with floored stock, utilization and alerts."""
-    plan = daily_plan(_allocation(spark, data_dir), read_input(spark, data_dir, "daily_weights"))
-    pairs = plan.select("warehouse_id", "product_id").distinct()
+    routes = read_input(spark, data_dir, "routes")
+    plan = daily_plan(P.allocate_to_sites(_split(spark, data_dir), routes), read_input(spark, data_dir, "daily_weights"))
+    # Every planned site-product pair is a route: take the pairs from the (small) routes table,
+    # not from the plan, so the plan is neither recomputed nor shuffled for this lookup.
+    pairs = routes.select("warehouse_id", "product_id").distinct()
     capacity = L.storage_capacity(
         pairs, read_input(spark, data_dir, "warehouses"), read_input(spark, data_dir, "products")
     )
-    flows = plan.select("region", "date", "warehouse_id", "product_id", "units_shipped", "units_produced", "units_received")
+    # The run's quarter label becomes the ledger's quarter, so the ledger windows reuse the
+    # spreading windows' partitioning (region, site, product, quarter).
+    flows = plan.select(
+        "region", "date", "warehouse_id", "product_id", "units_shipped", "units_produced", "units_received",
+        F.col("quarter_label").alias("quarter"),
+    )
     ledger = L.daily_ledger(flows, capacity, series=("region", "warehouse_id", "product_id"))
     return ledger.select(
         "region",
