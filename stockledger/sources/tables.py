@@ -19,9 +19,13 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataF
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"{source}: missing column(s) {missing}; found {df.columns}")
-    return df.select(
-        [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    found = {f.name: f.dataType for f in df.schema.fields}
+
+    def column(f: T.StructField):
+        c = F.col(f"`{f.name}`")
+        return c if found[f.name] == f.dataType else c.cast(f.dataType).alias(f.name)
+
+    return df.select([column(f) for f in schema.fields])
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
