@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.calendar import PERIOD_END, label_from_parts
+from stockledger.functions.calendar import PERIOD_END
 from stockledger.operators import analytics as A
 from stockledger.operators import forecast as FC
 from stockledger.operators import planning as P

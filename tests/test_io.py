@@ -74,3 +74,17 @@ def test_upsert_is_idempotent_and_order_independent(spark):
     two = merge.upsert_current(spark, loc, early)  # applied again: no change
     assert _rows(one) == _rows(two)
     assert one.count() == log.select("movement_id").distinct().count()
+
+
+def test_inputs_read_by_name_and_missing_columns_fail(spark):
+    from stockledger.sources.tables import read_input
+
+    root = _scratch()
+    good = spark.createDataFrame([("PRD-01", "grid", 0.7)], "product_id string, line string, share double")
+    good.select("share", "line", "product_id").write.parquet(f"{root}/product_mix.parquet")
+    df = read_input(spark, root, "product_mix")
+    assert df.columns == ["product_id", "line", "share"] and df.schema["share"].dataType.simpleString() == "decimal(5,4)"
+    assert df.first().product_id == "PRD-01"
+    good.drop("share").write.parquet(f"{root}/bad/product_mix.parquet")
+    with pytest.raises(ValueError):
+        read_input(spark, f"{root}/bad", "product_mix")
