@@ -59,7 +59,7 @@ def ledger_from_current(
     """Floored daily ledger from movements already reduced to one current version each.
 
     Shuffles: the daily aggregate, then the daily rows by series for the
-    zero-fill; the storage limit is a broadcast lookup and the run windows
+    zero-fill; the storage limit is a small-table lookup and the run windows
     reuse the series partitioning.
     """
     valid = M.valid_movements(current, warehouses, products, start=start, end=end)
@@ -186,7 +186,7 @@ def quarter_end_inventory_value(ledger: DataFrame, products: DataFrame, cost_per
     last_days = ledger.where(F.col("date") == quarter_end(F.year("date"), q))
     kinds = products.select(F.col("id").alias("product_id"), F.col("capacity_kWh").alias("_kwh"))
     kwh = F.col("closing_stock").cast("decimal(38,0)") * exact(F.col("_kwh"))
-    out = last_days.join(F.broadcast(kinds), "product_id", "left").groupBy(
+    out = last_days.join(kinds, "product_id", "left").groupBy(
         F.col("quarter").alias("quarter_label")
     ).agg(F.sum("closing_stock").alias("_units"), F.sum(kwh).alias("_kwh_total"))
     return out.select(
@@ -331,7 +331,7 @@ def weekday_profile(
         F.sum("units_shipped").alias("_s")
     )
     grid = sites.select("warehouse_id").distinct().withColumn("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    out = grid.join(F.broadcast(calendar), "day_of_week").join(totals, ["warehouse_id", "day_of_week"], "left")
+    out = grid.join(calendar, "day_of_week").join(totals, ["warehouse_id", "day_of_week"], "left")
     return out.select(
         "warehouse_id",
         F.col("day_of_week").cast("int"),
@@ -362,7 +362,7 @@ def product_mix_drift(
     mix_ids = [r["product_id"] for r in lines]
     energy = (
         shipments.where(F.col("product_id").isin(*mix_ids))
-        .join(F.broadcast(kinds), "product_id")
+        .join(kinds, "product_id")
         .groupBy(quarter_label("date").alias("quarter_label"), "product_id")
         .agg(F.sum(F.col("quantity").cast("decimal(38,0)") * exact(F.col("_kwh"))).alias("_e"))
     )

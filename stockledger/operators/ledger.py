@@ -160,7 +160,7 @@ def storage_capacity(
     raw = F.when(F.col("_kwh_c") > 0, idiv(F.col("_gwh_u") * num, F.col("_kwh_c") * den))
     return (
         pairs.join(sites, "warehouse_id", "left")
-        .join(F.broadcast(kinds), "product_id", "left")
+        .join(kinds, "product_id", "left")
         .withColumn("max_storage", F.when(raw.isNotNull(), F.greatest(raw, F.lit(1).cast("long"))))
         .drop("_gwh_u", "_kwh_c")
     )

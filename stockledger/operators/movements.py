@@ -77,7 +77,7 @@ def with_reason(
     df = (
         current.withColumn("type", normalized_type("movement_type"))
         .join(site_ids, F.col("warehouse_id") == F.col("_site"), "left")
-        .join(F.broadcast(product_ids), F.col("product_id") == F.col("_product"), "left")
+        .join(product_ids, F.col("product_id") == F.col("_product"), "left")
     )
     t, q = F.col("type"), F.col("quantity")
     reason = (
@@ -113,7 +113,7 @@ def valid_movements(
         current.withColumn("type", normalized_type("movement_type"))
         .where(t.isin(*types) & quantity_ok & _in_period("event_time", start, end))
         .join(site_ids, "warehouse_id", "left_semi")
-        .join(F.broadcast(product_ids), "product_id", "left_semi")
+        .join(product_ids, "product_id", "left_semi")
         .withColumn("date", F.to_date("event_time"))
     )
 

@@ -55,7 +55,7 @@ def check_foreign_keys(
     )
     parts = [
         _missing(counted("warehouse_id"), sites, "warehouse_id"),
-        _missing(counted("product_id"), F.broadcast(kinds), "product_id"),
+        _missing(counted("product_id"), kinds, "product_id"),
         bad_dates,
         _missing(counted("quarter"), labels, "quarter"),
     ]

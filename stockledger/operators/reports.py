@@ -46,9 +46,9 @@ def product_names(products: DataFrame) -> DataFrame:
 def known_products(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """Ledger rows whose product exists, with ``product_name`` and ``capacity_kwh``.
 
-    The product table has a fixed size, so it is broadcast.
+    The product table is small, so Spark's size check broadcasts it.
     """
-    return ledger.join(F.broadcast(product_names(products)), "product_id")
+    return ledger.join(product_names(products), "product_id")
 
 
 def energy_kwh(units: str = "units_shipped") -> Column:
@@ -206,12 +206,12 @@ def top_shipment_days(ledger: DataFrame, warehouses: DataFrame, products: DataFr
     candidates = (
         ledger.where(F.col("units_shipped") > 0)
         .join(sites.select("warehouse_id"), "warehouse_id", "left_semi")
-        .join(F.broadcast(kinds.select("product_id")), "product_id", "left_semi")
+        .join(kinds.select("product_id"), "product_id", "left_semi")
     )
     top = candidates.orderBy(
         F.col("units_shipped").desc(), F.col("date").asc(), F.col("warehouse_id").asc(), F.col("product_id").asc()
     ).limit(k)
-    named = top.join(sites, "warehouse_id").join(F.broadcast(kinds), "product_id")
+    named = top.join(sites, "warehouse_id").join(kinds, "product_id")
     return named.select(
         F.col("date").alias("date_key"),
         "warehouse_name",
@@ -265,7 +265,7 @@ def health_scorecard(
     calendar time among the known-site, known-product ledger rows.
     """
     rows = ledger.join(site_names(warehouses), "warehouse_id").join(
-        F.broadcast(product_names(products)), "product_id"
+        product_names(products), "product_id"
     )
     if quarter is None:
         latest = rows.agg(F.max(quarter_label_index("quarter")).alias("_latest"))
@@ -327,7 +327,7 @@ def inventory_value(
     if as_of is not None:
         rows = rows.where(F.col("_d") <= F.to_date(F.lit(as_of)))
     last = (
-        rows.join(F.broadcast(product_names(products).select("product_id", "capacity_kwh")), "product_id")
+        rows.join(product_names(products).select("product_id", "capacity_kwh"), "product_id")
         .groupBy("warehouse_id", "product_id", "capacity_kwh")
         .agg(F.max(F.struct("_d", "closing_stock")).alias("_last"))
         .select(

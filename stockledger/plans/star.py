@@ -96,7 +96,7 @@ def split_fact_rows(ledger: DataFrame, warehouses: DataFrame, products: DataFram
     sites = warehouses.select(F.col("id").alias("_site")).distinct()
     kinds = products.select(F.col("id").alias("_product")).distinct()
     df = ledger.join(sites, F.col("warehouse_id") == F.col("_site"), "left").join(
-        F.broadcast(kinds), F.col("product_id") == F.col("_product"), "left"
+        kinds, F.col("product_id") == F.col("_product"), "left"
     )
     null_measure = F.lit(False)
     for m in MEASURES:

@@ -64,10 +64,9 @@ def flow_contributions(stream: DataFrame, warehouses: DataFrame, products: DataF
     kinds = products.select(F.col("id").alias("_product")).distinct()
     t = normalized_type("movement_type")
     day = F.to_date("event_time")
-    # Products are a fixed-size reference table; sites are joined plainly and broadcast only
-    # when Spark measures them small enough.
+    # Dimension lookups are plain joins: Spark broadcasts them when it measures them small.
     df = stream.join(sites, F.col("warehouse_id") == F.col("_site"), "left").join(
-        F.broadcast(kinds), F.col("product_id") == F.col("_product"), "left"
+        kinds, F.col("product_id") == F.col("_product"), "left"
     )
     counted = (
         t.isin("SHIP", "PROD", "RECV")
