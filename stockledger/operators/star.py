@@ -141,7 +141,9 @@ def surrogate_key(df: DataFrame, order: list, id_col: str = "id") -> DataFrame:
     # One row per partition: a global window over it is tiny and bounded.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = with_part.join(offsets, "_part")
+    # One row per partition: the offsets have a bounded size, so broadcast them rather than
+    # shuffle the numbered rows.
+    numbered = with_part.join(F.broadcast(offsets), "_part")
     return numbered.select(
         (F.col("_offset") + F.col("_pos") + 1).alias(id_col), *[c for c in df.columns]
     )
