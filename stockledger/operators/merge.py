@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators.movements import current_movements, earliest_movements
-from stockledger.sources.store import current_version, publish_tables, read_published
+from stockledger.sources.store import has_published, publish_tables, read_published
 
 TABLE = "movements"
 
@@ -27,11 +27,9 @@ def merge_latest(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def read_current_table(spark: SparkSession, location: str) -> DataFrame | None:
     """The table's current version, or None when nothing was merged yet."""
-    try:
-        version = current_version(spark, location)
-    except Exception:
+    if not has_published(spark, location):
         return None
-    return read_published(spark, location, TABLE, version)
+    return read_published(spark, location, TABLE)
 
 
 def upsert_current(spark: SparkSession, location: str, batch: DataFrame) -> DataFrame:

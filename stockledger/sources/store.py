@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,10 +64,25 @@ def publish_tables(
     return version
 
 
+def _latest_entry(spark: SparkSession, location: str):
+    """The newest manifest row under ``location``, or None when nothing was published there."""
+    try:
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{location.rstrip('/')}/{MANIFEST}")
+        return manifest.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def has_published(spark: SparkSession, location: str) -> bool:
+    """True when a version has been committed under ``location``."""
+    return _latest_entry(spark, location) is not None
+
+
 def current_version(spark: SparkSession, location: str) -> str:
     """The newest committed version under ``location``."""
-    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{location.rstrip('/')}/{MANIFEST}")
-    row = manifest.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
+    row = _latest_entry(spark, location)
     if row is None:
         raise FileNotFoundError(f"no published version under {location}")
     return row["version"]
@@ -74,11 +90,7 @@ def current_version(spark: SparkSession, location: str) -> str:
 
 def last_batch_id(spark: SparkSession, location: str) -> int | None:
     """The micro-batch id of the newest committed version, or None when there is none."""
-    try:
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{location.rstrip('/')}/{MANIFEST}")
-        row = manifest.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("batch_id").first()
-    except Exception:
-        return None
+    row = _latest_entry(spark, location)
     return None if row is None else row["batch_id"]
 
 

@@ -178,11 +178,11 @@ def fold_deltas(
         if done is not None and batch_id <= done:
             return  # this batch was applied before a restart
         delta = deltas_from_changes(batch, keys, values).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        try:
+        if done is None:
+            merged = delta
+        else:
             previous = read_published(spark, location, TOTALS)
             merged = previous.select(*keys, *measures).unionByName(delta)
-        except Exception:
-            merged = delta
         totals = merged.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures]).where(
             F.col("n_movements") > 0
         )
