@@ -83,3 +83,17 @@ def test_inventory_value_uses_last_date(spark):
     ]
     out = R.inventory_value(spark.createDataFrame(rows, LEDGER), _sites(spark), _products(spark)).first()
     assert out.stock_units == 204 and out.value_usd == 204 * 13.5 * 290
+
+
+def test_report_parameters(spark):
+    rows = [
+        ("2025-12-31", "Q4 2025", "W1", "P1", 0, 0, 4, 10, True, 50.0),
+        ("2026-03-31", "Q1 2026", "W1", "P1", 0, 0, 2, 20, False, 100.0),
+    ]
+    df = spark.createDataFrame(rows, LEDGER)
+    latest = R.health_scorecard(df, _sites(spark), _products(spark)).first()
+    assert (latest.avg_stock, latest.days_below_safety, latest.avg_daily_shipments) == (20.0, 0, 2.0)
+    earlier = R.health_scorecard(df, _sites(spark), _products(spark), quarter="Q4 2025").first()
+    assert (earlier.avg_stock, earlier.days_below_safety, earlier.avg_util_pct) == (10.0, 1, 50.0)
+    as_of = R.inventory_value(df, _sites(spark), _products(spark), cost_per_kwh="100", as_of="2026-01-15").first()
+    assert as_of.stock_units == 10 and as_of.value_usd == 10 * 13.5 * 100
