@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import decontaminate, exact_dedup, language_id, quality, sharding, similar_sets, subwords, toxicity
+from stockledger.llm import decontaminate, exact_dedup, language_id, page_text, quality, repeated_spans, sharding, similar_sets, subwords, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_sets.linked_sets(table(spark, data_dir, "documents"), percent=90, width=3)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_pages(table(spark, data_dir, "pages"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that repeat."""
+    return repeated_spans.remove_repeats(table(spark, data_dir, "documents"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 BAND_GROWTH = 1.25
 # What a segment that holds one token or none costs, in signatures.
 EMPTY_COST = 10_000
+BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
 
 
 def shingle_set(data: np.ndarray, width: int, hashed: SpanHasher) -> np.ndarray:
@@ -41,7 +41,6 @@ def shingle_set(data: np.ndarray, width: int, hashed: SpanHasher) -> np.ndarray:
     return np.unique(shingles)
 
 
-@cache
 def band_starts(limit: int) -> tuple[int, ...]:
     """Smallest sizes of the bands, up to the limit."""
     starts = [1]
@@ -50,7 +49,6 @@ def band_starts(limit: int) -> tuple[int, ...]:
     return tuple(starts)
 
 
-@cache
 def allocation(largest: int, percent: int) -> tuple[int, bool]:
     """Number of segments for a band, and whether each may differ by one token.
 
@@ -88,14 +86,11 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
             found.append(mix(np.repeat(sums, counts) - values + np.repeat(salt, counts)))
         found.append(mix(sums + salt))
         if len(first) < segments and (near or 2 * len(first) <= segments):
-            found.append(mix(np.setdiff1d(np.arange(segments, dtype=np.uint64), segment[first]) + np.uint64(band + 1) * BAND_KEY))
+            found.append(mix(np.setdiff1d(np.arange(segments, dtype=np.uint64), segment[first]) + np.array([band + 1], np.uint64) * BAND_KEY))
         band += 1
     return np.unique(np.concatenate(found))
 
 
-BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
-
-
 def linked_sets(
     docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -143,13 +138,13 @@ def linked_sets(
     classes = (
         described.where("n_shingles > 0").groupBy(set_key).agg(F.min("doc_id").alias("rep"), F.min("signatures").alias("signatures"))
     )
-    shares = Window.partitionBy("signature")
+    by_hash = Window.partitionBy("signature").orderBy(F.xxhash64("rep"), "rep")
     buckets = (
         classes.select("rep", "n_shingles", F.explode("signatures").alias("signature"))
-        .withColumn("centre", F.first("rep").over(shares.orderBy(F.xxhash64("rep"), "rep")))
-        .withColumn("last", F.first("rep").over(shares.orderBy(F.xxhash64("rep").desc(), F.desc("rep"))))
-        .where("centre <> last")
-        .drop("last")
+        .withColumn("centre", F.first("rep").over(by_hash))
+        .withColumn("other", F.coalesce(F.lag("rep").over(by_hash), F.lead("rep").over(by_hash)))
+        .where("other is not null")
+        .drop("other")
         .checkpoint()
     )
 
