@@ -56,8 +56,29 @@ def round_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
 
 
 def round_half_up(value: Column, scale: int) -> Column:
-    """Round an exact value half away from zero, returned as a double."""
-    return F.round(exact(value), scale).cast("double")
+    """Round a value half away from zero, once, returned as a double.
+
+    A double is rounded by the decimal digits that it prints as.
+    """
+    return F.round(value, scale).cast("double")
+
+
+def mean_parts(value: Column) -> tuple[Column, Column, Column, Column]:
+    """Sums and counts that :func:`rounded_mean` needs; they may be summed over groups first."""
+    fitting = value.cast("string").try_cast("decimal(30,12)")
+    return F.sum(fitting), F.count(fitting), F.sum(value.cast("double")), F.count(value)
+
+
+def rounded_mean(total: Column, fitting: Column, total_double: Column, count: Column, scale: int) -> Column:
+    """Mean rounded half away from zero, from the sums and counts of :func:`mean_parts`.
+
+    Exact to twelve decimals while every value fits; a mean that includes a
+    larger value is taken in doubles, so none is dropped.
+    """
+    doubled = F.abs(total) * F.lit(2 * 10**scale).cast("decimal(6,0)") + fitting
+    steps = idiv(doubled, fitting * 2) * F.signum(total)
+    exact_mean = F.when(fitting > 0, steps / F.lit(float(10**scale)))
+    return F.when(fitting == count, exact_mean).otherwise(F.round(total_double / F.when(count > 0, count), scale))
 
 
 def round_ratio_int(numerator: Column, denominator: Column, scale: int) -> Column:

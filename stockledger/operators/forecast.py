@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import PERIOD_END, quarter_index, quarter_label
+from stockledger.functions.numeric import idiv
 
 SERIES = ["warehouse_id", "product_id"]
 
@@ -124,7 +125,7 @@ def demand_driven_replan(
     df = df.withColumn("need", (F.col("site_need") * region_share).cast("long"))
     plan = Window.partitionBy("region", "quarter_label", "product_id")
     total_need = F.sum("need").over(plan)
-    by_need = (F.col("units").cast("decimal(38,0)") * F.col("need") / total_need).cast("long")
+    by_need = F.when(total_need > 0, idiv(F.col("units").cast("decimal(18,0)") * F.col("need").cast("decimal(18,0)"), total_need))
     by_share = (F.col("units") * F.col("route_share")).cast("long")
     base = F.when(total_need > 0, by_need).otherwise(by_share)
     last = F.max(F.struct("priority", "warehouse_id")).over(plan)

@@ -153,24 +153,24 @@ def storage_capacity(
         F.col("id").alias("warehouse_id"), (gwh * F.lit(10**6)).cast("long").alias("_gwh_u")
     )
     kinds = products.select(
-        F.col("id").alias("product_id"), (exact(F.col("capacity_kWh")) * F.lit(100)).cast("long").alias("_kwh_c")
+        F.col("id").alias("product_id"), (exact(F.col("capacity_kWh")) * F.lit(10**6)).cast("long").alias("_kwh_u")
     )
-    # fraction * 100 as an exact integer ratio num / den (0.04 -> 4 / 1).
+    # fraction * 10^6 as an exact integer ratio num / den (0.04 -> 40000 / 1).
     num, den = _as_ratio(fraction)
-    raw = F.when(F.col("_kwh_c") > 0, idiv(F.col("_gwh_u") * num, F.col("_kwh_c") * den))
+    raw = F.when(F.col("_kwh_u") > 0, idiv(F.col("_gwh_u").cast("decimal(24,0)") * num, F.col("_kwh_u") * den))
     return (
         pairs.join(sites, "warehouse_id", "left")
         .join(kinds, "product_id", "left")
         .withColumn("max_storage", F.when(raw.isNotNull(), F.greatest(raw, F.lit(1).cast("long"))))
-        .drop("_gwh_u", "_kwh_c")
+        .drop("_gwh_u", "_kwh_u")
     )
 
 
 def _as_ratio(fraction: str) -> tuple[int, int]:
-    """``fraction * 100`` as integers (numerator, denominator), exactly."""
+    """``fraction * 10**6`` as integers (numerator, denominator), exactly."""
     from fractions import Fraction
 
-    f = Fraction(fraction) * 100
+    f = Fraction(fraction) * 10**6
     return f.numerator, f.denominator
 
 

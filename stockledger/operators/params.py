@@ -36,5 +36,4 @@ def literal_struct_array(rows: list[dict], types: dict[str, str]) -> Column:
 
 def explode_parameters(df: DataFrame, params: DataFrame, types: dict[str, str]) -> DataFrame:
     """Pair each row of ``df`` with each row of the small table ``params``."""
-    rows = parameter_rows(params.select(*types))
-    return df.select("*", F.inline(literal_struct_array(rows, types)))
+    return df.crossJoin(params.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())))

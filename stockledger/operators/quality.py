@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import label_from_parts, parse_date_text
-from stockledger.functions.numeric import exact
 from stockledger.schemas import DECIMAL_LIMITS, TEXT_LIMITS
 
 
@@ -85,10 +84,13 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def overflows(value, precision: int, scale: int):
-    """True when a non-null value, rounded half up to ``scale``, needs more than ``precision`` digits."""
-    x = exact(value)
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
-    return value.isNotNull() & (x.isNull() | (F.abs(F.round(x, scale)) >= limit))
+    """True when a non-null double, rounded half up to ``scale``, needs more than ``precision`` digits."""
+    return value.isNotNull() & (F.isnan(value) | (F.abs(F.round(value, scale)) >= F.lit(float(10 ** (precision - scale)))))
+
+
+def _number(text):
+    """Text as a double; null when it isn't written in digits."""
+    return F.when(text.rlike("[0-9]"), text.try_cast("double"))
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
@@ -107,13 +109,13 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
             checks.append((column, "too_long", F.length(F.col(column)) > limit))
         if name == "warehouses":
             gwh = F.trim(F.col("capacity_gwh"))
-            checks.append(("capacity_gwh", "uncastable", gwh.isNotNull() & gwh.try_cast("decimal(38,6)").isNull()))
+            checks.append(("capacity_gwh", "uncastable", gwh.isNotNull() & _number(gwh).isNull()))
         if name == "daily_inventory":
             checks.append(("date", "uncastable", F.col("date").isNotNull() & parse_date_text("date").isNull()))
         for column, (p, s) in DECIMAL_LIMITS.get(name, {}).items():
             value = F.col(column)
             if name == "warehouses":
-                value = F.trim(value).try_cast("decimal(38,6)")
+                value = _number(F.trim(value))
             checks.append((column, "overflow", overflows(value, p, s)))
         if not checks:
             continue

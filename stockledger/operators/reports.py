@@ -26,7 +26,7 @@ from stockledger.functions.calendar import (
     quarter_label,
     quarter_label_index,
 )
-from stockledger.functions.numeric import exact, round_half_up, round_ratio
+from stockledger.functions.numeric import exact, mean_parts, round_half_up, round_ratio, rounded_mean
 
 MILLION = 10**6
 
@@ -128,15 +128,16 @@ def monthly_shipments(ledger: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 def utilization_summary(ledger: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Mean, peak and lowest capacity utilization per site name and quarter text."""
-    u = exact(F.col("capacity_utilization_pct"))
+    u = F.col("capacity_utilization_pct")
+    mean = ["_s", "_n", "_s_double", "_n_all"]
     partial = ledger.groupBy("warehouse_id", F.col("quarter").alias("quarter_label")).agg(
-        F.sum(u).alias("_s"), F.count(u).alias("_n"), F.max(u).alias("_max"), F.min(u).alias("_min")
+        *(part.alias(name) for part, name in zip(mean_parts(u), mean, strict=True)), F.max(u).alias("_max"), F.min(u).alias("_min")
     )
-    out = by_site_name(partial, warehouses, ["quarter_label"], ["_s", "_n"], ("_max",), ("_min",))
+    out = by_site_name(partial, warehouses, ["quarter_label"], mean, ("_max",), ("_min",))
     return out.select(
         "warehouse_name",
         "quarter_label",
-        round_ratio(F.col("_s"), F.col("_n"), 2).alias("avg_utilization"),
+        rounded_mean(*map(F.col, mean), 2).alias("avg_utilization"),
         round_half_up(F.col("_max"), 2).alias("peak_utilization"),
         round_half_up(F.col("_min"), 2).alias("min_utilization"),
     )
@@ -174,6 +175,27 @@ def production_gap(ledger: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
+def receipts_vs_production(ledger: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Units received against produced per site name and quarter text.
+
+    Receipts never enter the stock balance, so a large excess shows deliveries
+    that the ledger doesn't account for.
+    """
+    partial = ledger.groupBy("warehouse_id", F.col("quarter").alias("quarter_label")).agg(
+        F.sum("units_received").alias("_r"), F.sum("units_produced").alias("_p")
+    )
+    out = by_site_name(partial, warehouses, ["quarter_label"], ["_r", "_p"])
+    excess = F.col("_r") - F.col("_p")
+    return out.select(
+        "warehouse_name",
+        "quarter_label",
+        F.col("_r").cast("long").alias("total_received"),
+        F.col("_p").cast("long").alias("total_produced"),
+        excess.cast("long").alias("excess"),
+        round_ratio(excess * 100, F.col("_p"), 1).alias("excess_pct"),
+    )
+
+
 def weekday_weekend(ledger: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Mean shipped and produced on weekdays and weekends per site name, over days with shipments."""
     d = parse_date_text("date")
@@ -272,12 +294,11 @@ def health_scorecard(
         rows = rows.join(latest, quarter_label_index("quarter") == F.col("_latest")).drop("_latest")
     else:
         rows = rows.where(F.col("quarter") == F.lit(quarter))
-    u = exact(F.col("capacity_utilization_pct"))
+    mean = ["_util", "_nutil", "_util_double", "_nutil_all"]
     out = rows.groupBy("warehouse_name", "product_name").agg(
         F.sum("closing_stock").alias("_stock"),
         _count_nonnull("closing_stock").alias("_nstock"),
-        F.sum(u).alias("_util"),
-        F.count(u).alias("_nutil"),
+        *(part.alias(name) for part, name in zip(mean_parts(F.col("capacity_utilization_pct")), mean, strict=True)),
         F.count_if(F.col("reorder_flag")).alias("days_below_safety"),
         F.sum("units_shipped").alias("_ship"),
         _count_nonnull("units_shipped").alias("_nship"),
@@ -286,7 +307,7 @@ def health_scorecard(
         "warehouse_name",
         "product_name",
         round_ratio(F.col("_stock"), F.col("_nstock"), 0).alias("avg_stock"),
-        round_ratio(F.col("_util"), F.col("_nutil"), 1).alias("avg_util_pct"),
+        rounded_mean(*map(F.col, mean), 1).alias("avg_util_pct"),
         F.col("days_below_safety").cast("long").alias("days_below_safety"),
         round_ratio(F.col("_ship"), F.col("_nship"), 1).alias("avg_daily_shipments"),
     )

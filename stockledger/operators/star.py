@@ -149,6 +149,12 @@ def surrogate_key(df: DataFrame, order: list, id_col: str = "id") -> DataFrame:
     )
 
 
+def fact_load_order(fact: DataFrame) -> list:
+    """Load order of fact rows: quarter label, site, date, product, then every other column."""
+    first = ["quarter_label", "warehouse_id", "date_key", "product_id"]
+    return [F.col(c).asc_nulls_first() for c in [*first, *(c for c in fact.columns if c not in first)]]
+
+
 def ledger_load_order(ledger: DataFrame) -> list:
     """Load order of ledger rows: quarter by time, site, product, date, then every other column."""
     idx = quarter_label_index("quarter")

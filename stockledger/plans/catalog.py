@@ -16,7 +16,7 @@ _NAMES = {
         "table_row_counts", "ledger_profile", "shipped_control_totals", "load_verification",
     ],
     reports: [
-        "target_attainment", "monthly_shipments", "utilization_summary", "reorder_frequency", "production_gap",
+        "target_attainment", "monthly_shipments", "utilization_summary", "reorder_frequency", "production_gap", "receipts_vs_production",
         "weekday_weekend", "top_shipment_days", "qoq_growth", "health_scorecard", "site_throughput",
         "inventory_value", "alert_share", "qoq_energy_growth",
     ],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import quarter_label
@@ -81,42 +81,44 @@ def quarantine_bad_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_movement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-recorded movements and the worst delay per site and event month."""
-    log = read_input(spark, data_dir, "stock_movements").distinct()
-    delay_s = F.unix_micros(F.col("recorded_at").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))
-    hour_us = 3_600_000_000
+    log = (
+        read_input(spark, data_dir, "stock_movements")
+        .select("movement_id", "recorded_at", "warehouse_id", "event_time")
+        .dropDuplicates(["movement_id", "recorded_at"])
+    )
+    # Times have no zone, so their difference is the same in every session.
+    late = F.col("recorded_at") - F.col("event_time")
+    longest = F.max(late)
+    hours = F.extract(F.lit("DAY"), longest) * 24 + F.extract(F.lit("HOUR"), longest)
+    part_hour = F.extract(F.lit("MINUTE"), longest) * 60 + F.extract(F.lit("SECOND"), longest)
     return log.groupBy("warehouse_id", F.date_format("event_time", "yyyy-MM").alias("event_month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(delay_s > 24 * hour_us).alias("n_late"),
-        F.floor(F.max(delay_s) / F.lit(hour_us)).cast("long").alias("max_delay_hours"),
+        F.count_if(late > F.expr("INTERVAL '24' HOUR")).alias("n_late"),
+        (hours - F.when(part_hour < 0, 1).otherwise(0)).cast("long").alias("max_delay_hours"),
     )
 
 
 def duplicate_movement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source system: rows, resent copies, distinct movements and corrected movements."""
-    log = read_input(spark, data_dir, "stock_movements")
-    rows = log.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct_rows = log.distinct().groupBy("source").agg(F.count(F.lit(1)).alias("_distinct"))
-    # A movement is corrected when it has two or more distinct recorded_at values anywhere in the
-    # log; it counts under every source it has rows in.
-    corrected = (
-        log.select("movement_id", "recorded_at").distinct()
-        .groupBy("movement_id").agg((F.count(F.lit(1)) >= 2).alias("_corrected"))
-    )
+    """Per source system: rows, resent copies, distinct movements and corrected movements.
+
+    Rows equal in movement and recording time are copies, so one grouping by
+    those feeds every count.  A movement recorded at two or more times is
+    corrected, and counts under every source it has rows in.
+    """
     versions = (
-        log.select("source", "movement_id").distinct()
-        .join(corrected, "movement_id")
-        .groupBy("source").agg(
-            F.count(F.lit(1)).alias("n_movements"),
-            F.count_if(F.col("_corrected")).alias("n_corrected"),
-        )
+        read_input(spark, data_dir, "stock_movements")
+        .groupBy("movement_id", "recorded_at", "source")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("movement_id")))
     )
-    out = rows.join(distinct_rows, "source").join(versions, "source")
-    return out.select(
-        "source",
-        F.col("n_rows").cast("long"),
-        (F.col("n_rows") - F.col("_distinct")).cast("long").alias("n_resent"),
-        F.col("n_movements").cast("long"),
-        F.col("n_corrected").cast("long"),
+    movements = versions.groupBy("movement_id", "source").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), (F.max("_versions") >= 2).alias("_corrected")
+    )
+    return movements.groupBy("source").agg(
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.sum(F.col("_rows") - F.col("_distinct")).cast("long").alias("n_resent"),
+        F.count(F.lit(1)).alias("n_movements"),
+        F.count_if("_corrected").alias("n_corrected"),
     )
 
 
@@ -209,33 +211,20 @@ def product_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_documents(spark: SparkSession, data_dir: str, exact_below: int = 400) -> DataFrame:
+def approx_distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct document references per site and event month.
 
-    A HyperLogLog++ sketch (1% relative error) sizes every group in one pass.
-    Groups the sketch puts at or below ``exact_below`` are then counted exactly
-    with a two-phase distinct aggregation over just their rows, so small
-    groups are exact and large ones cost a fixed-size sketch.
+    One HyperLogLog sketch of 2^14 buckets for each group, in one pass.  Small
+    groups come out exact, and large ones within about one percent.
     """
     log = read_input(spark, data_dir, "stock_movements").select("warehouse_id", "event_time", "reference")
-    keyed = log.withColumn("event_month", F.date_format("event_time", "yyyy-MM"))
-    groups = ["warehouse_id", "event_month"]
-    sketch = keyed.groupBy(*groups).agg(
-        F.count_if(F.col("reference").isNotNull()).alias("n_rows"),
-        F.approx_count_distinct("reference", 0.01).alias("_approx"),
-    ).where(F.col("n_rows") > 0)
-    small = sketch.where(F.col("_approx") <= exact_below).select(*groups)
-    exact = (
-        keyed.where(F.col("reference").isNotNull())
-        .join(small, groups, "left_semi")
-        .select(*groups, "reference").distinct()
-        .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = sketch.join(exact, groups, "left")
-    return out.select(
-        *groups,
-        F.col("n_rows").cast("long"),
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("n_documents"),
+    return (
+        log.where(F.col("reference").isNotNull())
+        .groupBy("warehouse_id", F.date_format("event_time", "yyyy-MM").alias("event_month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("reference", F.lit(14))).alias("n_documents"),
+        )
     )
 
 

@@ -59,6 +59,11 @@ def production_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def receipts_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units received against produced per site name and quarter."""
+    return R.receipts_vs_production(_ledger(spark, data_dir), _sites(spark, data_dir))
+
+
 def weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shipped and produced on weekdays and weekends per site name."""
     return R.weekday_weekend(_ledger(spark, data_dir), _sites(spark, data_dir)).orderBy("warehouse_name", "day_type")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from stockledger.session import output_dir
 from stockledger.sources.store import publish_tables, read_published
 from stockledger.sources.tables import read_input
 
-log = logging.getLogger(__name__)
-
 MEASURES = ["units_received", "units_produced", "units_shipped", "closing_stock", "reorder_flag",
             "capacity_utilization_pct"]
 
@@ -119,7 +115,8 @@ def build_star(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The five star tables and the quarantined ledger rows."""
     good, bad = split_fact_rows(ledger, warehouses, products)
-    fact = S.surrogate_key(S.fact_daily_inventory(good), S.ledger_load_order(good))
+    fact = S.fact_daily_inventory(good)
+    fact = S.surrogate_key(fact, S.fact_load_order(fact))
     tables = {
         "dim_warehouse": S.dim_warehouse(warehouses),
         "dim_product": S.dim_product(products),
@@ -143,10 +140,18 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "daily_inventory", "warehouses", "products", "quarterly_deployments", "product_mix"
     )
     root = f"{output_dir(spark)}/load_star_schema"
-    checks = {
-        "primary_key": Q.check_primary_key(ledger, ["date", "warehouse_id", "product_id"]),
+    inputs = {
+        "warehouses": warehouses, "products": products, "quarterly_deployments": targets, "product_mix": mix,
+        "daily_inventory": ledger,
+    }
+    keys = {
+        "warehouses": ["id"], "products": ["id"], "quarterly_deployments": ["region", "quarter", "year"],
+        "product_mix": ["product_id"], "daily_inventory": ["date", "warehouse_id", "product_id"],
+    }
+    checks = {f"primary_key/{name}": Q.check_primary_key(df, keys[name]) for name, df in inputs.items()} | {
+        "mix_products": mix.join(products, mix["product_id"] == products["id"], "left_anti"),
         "foreign_keys": Q.check_foreign_keys(ledger, warehouses, products, targets),
-        "not_null": Q.check_not_null({"warehouses": warehouses, "products": products, "daily_inventory": ledger}),
+        "not_null": Q.check_not_null(inputs),
         "domains": Q.check_domains({"warehouses": warehouses, "products": products, "daily_inventory": ledger}),
     }
     for name, df in checks.items():
@@ -176,7 +181,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         fact.select(F.col("quarter_label").alias("quarter"), "warehouse_id", "units_shipped"), warehouses
     )
     for row in rollup.collect():
-        log.info("loaded %s %s: %s units shipped", row["quarter_label"], row["warehouse_name"], row["units_shipped"])
+        print(f"loaded {row['quarter_label']} {row['warehouse_name']}: {row['units_shipped']} units shipped")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -197,4 +202,5 @@ def fact_daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table: loadable ledger rows, numbered 1..N in load order, with typed measures."""
     ledger, warehouses, products = _read(spark, data_dir, "daily_inventory", "warehouses", "products")
     good, _ = split_fact_rows(ledger, warehouses, products)
-    return S.surrogate_key(S.fact_daily_inventory(good), S.ledger_load_order(good))
+    fact = S.fact_daily_inventory(good)
+    return S.surrogate_key(fact, S.fact_load_order(fact))

@@ -158,8 +158,8 @@ FROM products
 """
 
 FACT_DAILY_INVENTORY_SQL = _LOADED + f"""
-SELECT row_number() OVER (ORDER BY {label_index('quarter')} NULLS FIRST, quarter NULLS FIRST,
-         warehouse_id NULLS FIRST, product_id NULLS FIRST, date NULLS FIRST, units_received NULLS FIRST,
+SELECT row_number() OVER (ORDER BY quarter NULLS FIRST,
+         warehouse_id NULLS FIRST, date NULLS FIRST, product_id NULLS FIRST, units_received NULLS FIRST,
          units_produced NULLS FIRST, units_shipped NULLS FIRST, closing_stock NULLS FIRST,
          reorder_flag NULLS FIRST, capacity_utilization_pct NULLS FIRST) AS id,
        date AS date_key, quarter AS quarter_label, warehouse_id, product_id, units_received, units_produced,

@@ -1,7 +1,8 @@
 """Loading the star schema into a relational database over JDBC.
 
-Dimensions are written before the fact so foreign keys can be enforced by the
-database; rows go in batches from the executors.  Each table is replaced as a
+Dimensions are written before the fact; rows go in batches from the executors.
+Some databases refuse to truncate a table that a foreign key refers to, so
+such keys are best added after the load.  Each table is replaced as a
 whole (``overwrite`` with ``truncate`` keeps the table definition).
 """
 
