@@ -23,7 +23,8 @@ SYMBOLS = "".join(re.escape(c) for c in STANDS_FOR)
 # Four or more single characters with one separator between each two.
 SPACED = re.compile(rf"(?<!\S)(?:[a-z{SYMBOLS}][ .*_-]){{3,}}[a-z{SYMBOLS}](?![^\W_])")
 # A word with a stand-in beside a letter, or with a letter three times in a row.
-CODED = re.compile(rf"[a-z{SYMBOLS}]*(?:([a-z])\1\1|[{SYMBOLS}][a-z]|[a-z][0-9])[a-z{SYMBOLS}]*")
+# Marks at its end are punctuation.
+CODED = re.compile(rf"[a-z{SYMBOLS}]*(?:([a-z])\1\1|[{SYMBOLS}][a-z]|[a-z][0-9])[a-z{SYMBOLS}]*(?<![!|+])")
 
 # Symbol classes of the character model: a to z are 1 to 26, bytes of other
 # alphabets 27, everything else 0.
