@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import connected_components
@@ -19,8 +20,10 @@ from stockledger.session import checkpoint_dir
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # The largest set of a size band over the smallest.
 BAND_GROWTH = 1.25
-# What a segment that holds one token or none costs, in signatures.
-EMPTY_COST = 10_000
+# What signatures cost besides themselves: one of a single token, which a common
+# passage may share with many sets, and a set that needs keys of empty segments.
+SINGLE_COST, EMPTY_COST = 4, 300
+SKETCH_WORDS = 8
 BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -49,20 +52,31 @@ def band_starts(limit: int) -> tuple[int, ...]:
     return tuple(starts)
 
 
-def allocation(largest: int, percent: int) -> tuple[int, bool]:
-    """Number of segments for a band, and whether each may differ by one token.
+@lru_cache(maxsize=None)
+def allocation(largest: int, percent: int) -> tuple[int, int, int]:
+    """Segments for a band, groups in each (0: single tokens), and spare segments.
 
     Two sets of at most ``largest`` tokens that reach the similarity differ in
-    h tokens at most.  So among h + 1 segments one is equal, and among half as
-    many one is equal or differs by one token.  The cheaper choice counts
-    signatures and the chance of segments too empty to tell sets apart.
+    h tokens at most, so among h // 2 + 1 segments one differs by one token or
+    none.  A signature leaves out one group of a segment's tokens, or one token.
+    More groups make it tell more but cost more of them.  Where a segment has
+    nothing left to sign, a spare one stands in.
     """
     h = 2 * largest * (100 - percent) // (100 + percent)
-    exact, near = h + 1, (h + 2) // 2
-    mean = largest / BAND_GROWTH / np.array([exact, near])
-    exact_cost = exact * (1 + EMPTY_COST * math.exp(-mean[0]))
-    near_cost = largest + near * (1 + EMPTY_COST * (1 + mean[1]) * math.exp(-mean[1]))
-    return (near, True) if h and near_cost < exact_cost else (exact, False)
+    if h == 0:
+        return 1, 1, 0
+    choices = []
+    for groups in (0, 2, 3, 4):
+        for spare in range(h // 8 + 4):
+            segments = h // 2 + 1 + spare
+            mean = largest * percent / 100 / BAND_GROWTH / segments
+            signed = mean * (groups - 1) / groups if groups else mean
+            count = segments * groups if groups else largest + segments
+            empty = segments * (groups * math.exp(-signed) if groups else (1 + mean) * math.exp(-mean))
+            enough = sum(math.exp(k * math.log(empty) - empty - math.lgamma(k + 1)) for k in range(spare + 1))
+            cost = count * (1 + SINGLE_COST * signed * math.exp(-signed)) + EMPTY_COST * max(0.0, 1 - enough)
+            choices.append((cost, segments, groups, spare))
+    return min(choices)[1:]
 
 
 def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
@@ -72,25 +86,55 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
         return tokens
     starts = band_starts(1 << (2 * size).bit_length())
     band = int(np.searchsorted(starts, size, side="right")) - 1
+    place, values = tokens >> np.uint64(20), mix(tokens ^ np.uint64(0xA0761D6478BD642F))
     while starts[band] * percent <= size * 100:  # the next band holds larger partners
-        segments, near = allocation(starts[band + 1] - 1, percent)
-        segment = (tokens >> np.uint64(20)) % np.uint64(segments)
-        order = np.argsort(segment, kind="stable")
-        segment, values = segment[order], mix(tokens[order] ^ np.uint64(0xA0761D6478BD642F))
-        first = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-        sums = np.add.reduceat(values, first)
-        salt = mix((segment[first] << np.uint64(12)) + np.uint64(band + 1))
-        if near or len(first) < segments:
-            # With an empty segment in common, another differs by one token.
-            counts = np.diff(np.append(first, size))
-            found.append(mix(np.repeat(sums, counts) - values + np.repeat(salt, counts)))
-        found.append(mix(sums + salt))
-        if len(first) < segments and (near or 2 * len(first) <= segments):
-            found.append(mix(np.setdiff1d(np.arange(segments, dtype=np.uint64), segment[first]) + np.array([band + 1], np.uint64) * BAND_KEY))
+        segments, groups, spare = allocation(starts[band + 1] - 1, percent)
+        cells = segments * max(groups, 1)
+        cell = (place % np.uint64(cells)).astype(np.uint16 if cells < 1 << 16 else np.int64)
+        order = np.argsort(cell, kind="stable")
+        counts = np.bincount(cell, minlength=cells)
+        filled = np.flatnonzero(counts)
+        sums = np.zeros(cells, np.uint64)
+        sums[filled] = np.add.reduceat(values[order], np.cumsum(counts)[filled] - counts[filled])
+        salt = mix((np.arange(cells, dtype=np.uint64) << np.uint64(12)) + np.uint64(band + 1))
+        if groups > 1:
+            by_segment, held = sums.reshape(segments, groups), counts.reshape(segments, groups)
+            rest = (by_segment.sum(axis=1, keepdims=True) - by_segment).ravel()
+            left = held.sum(axis=1, keepdims=True) - held
+            found.append(mix(rest + salt)[left.ravel() > 0])
+            empty = np.flatnonzero((left == 0).any(axis=1))
+        else:
+            found.append(mix(sums + salt)[filled])
+            empty = np.flatnonzero(counts < 2)
+            if groups == 0:
+                several = counts[cell] > 1
+                found.append(mix(sums[cell] - values + salt[cell])[several])
+        if groups != 1 and len(empty) > spare:
+            found.append(mix(empty.astype(np.uint64) + np.array([band + 1], np.uint64) * BAND_KEY))
         band += 1
     return np.unique(np.concatenate(found))
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Parities of the number of tokens at each of 512 places.
+
+    Every token in which two sets differ changes one bit, so sets differ in at
+    least as many tokens as their sketches do in bits.
+    """
+    odd = np.bincount((mix(tokens ^ BAND_KEY) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_reach(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sizes and sketches leave room for the similarity."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    bits = sum(
+        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
+    )
+    close = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
+    return close & (bits * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+
+
 def linked_sets(
     docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -105,7 +149,8 @@ def linked_sets(
     one representative.  Each signature first pairs its sets with one centre.
     Pairs that share a signature but no component yet are then compared as
     well, so no link is lost, while a large group of near copies costs about
-    one comparison for each member and centre.
+    one comparison for each member and centre.  Pairs whose sketches already
+    differ in too many bits are passed over before their sets are fetched.
 
     Null, empty and blank texts have an empty set and link with nothing.
     Repeated rows link when their set isn't empty.  Rows with a null id are
@@ -122,27 +167,31 @@ def linked_sets(
             keys = [[int(x.sum()), int(mix(x ^ BAND_KEY).sum())] for x in sets]
             signed = [signatures(x, percent).view(np.int64) for x in sets]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in signed])]).astype(np.int32)
+            sketches = np.concatenate([*(sketch(x) for x in sets), np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     *(pa.array(np.array([k[i] for k in keys], np.uint64).view(np.int64)) for i in (0, 1)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*signed, np.zeros(0, np.int64)]))),
                 ],
-                ["doc_id", "n_shingles", "key_1", "key_2", "signatures"],
+                ["doc_id", "n_shingles", "key_1", "key_2", "sketch", "signatures"],
             )
 
-    schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, signatures array<long>"
+    schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, sketch array<long>, signatures array<long>"
     described = texts.mapInArrow(describe, schema).checkpoint()
     set_key = ["n_shingles", "key_1", "key_2"]
     classes = (
-        described.where("n_shingles > 0").groupBy(set_key).agg(F.min("doc_id").alias("rep"), F.min("signatures").alias("signatures"))
+        described.where("n_shingles > 0").groupBy(set_key).agg(F.min("doc_id").alias("rep"), F.min("sketch").alias("sketch")).checkpoint()
     )
-    by_hash = Window.partitionBy("signature").orderBy(F.xxhash64("rep"), "rep")
+    by_id = Window.partitionBy("signature").orderBy("rep")
     buckets = (
-        classes.select("rep", "n_shingles", F.explode("signatures").alias("signature"))
-        .withColumn("centre", F.first("rep").over(by_hash))
-        .withColumn("other", F.coalesce(F.lag("rep").over(by_hash), F.lead("rep").over(by_hash)))
+        described.withColumnRenamed("doc_id", "rep")
+        .join(classes.select("rep", *set_key), ["rep", *set_key], "left_semi")
+        .select("rep", F.explode("signatures").alias("signature"))
+        .withColumn("centre", F.first("rep").over(by_id))
+        .withColumn("other", F.coalesce(F.lag("rep").over(by_id), F.lead("rep").over(by_id)))
         .where("other is not null")
         .drop("other")
         .checkpoint()
@@ -154,43 +203,49 @@ def linked_sets(
             sets = [shingle_set(t, width, hashed).tobytes() for t in each_text(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["rep", "tokens"])
 
-    sets = (
-        texts.join(buckets.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .mapInArrow(shingle_sets, f"rep {id_type}, tokens binary")
-        .dropDuplicates(["rep"])
-        .checkpoint()
-    )
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                good.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
     def verify(pairs: DataFrame) -> DataFrame:
-        def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                good = []
-                for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    good.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
-
+        pairs = pairs.checkpoint()
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = (
+            texts.join(ids, "doc_id", "left_semi")
+            .mapInArrow(shingle_sets, f"rep {id_type}, tokens binary")
+            .dropDuplicates(["rep"])
+            .checkpoint()
+        )
         left, right = (sets.select(F.col("rep").alias(k), F.col("tokens").alias(v)) for k, v in (("a", "x"), ("b", "y")))
         joined = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
         return joined.mapInArrow(similar, f"a {id_type}, b {id_type}")
 
-    to_centre = buckets.where("rep <> centre").select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
+    sketched = classes.select("rep", "n_shingles", "sketch")
+    to_centre = (
+        buckets.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct()
+        .join(sketched.alias("l"), F.col("a") == F.col("l.rep"))
+        .join(sketched.alias("r"), F.col("b") == F.col("r.rep"))
+        .where(may_reach("l", "r", percent))
+        .select("a", "b")
+    )
     links = verify(to_centre).checkpoint()
     found = connected_components(links)
     labelled = buckets.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "signature", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")
+        "signature", "rep", "centre", F.coalesce("component", "rep").alias("component")
     )
     span = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = labelled.join(span.where("low <> high").select("signature"), "signature")
+    apart = labelled.join(span.where("low <> high").select("signature"), "signature").join(sketched, "rep")
     left, right = apart.alias("l"), apart.alias("r")
     across = (
         left.join(right, (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") != F.col("r.component"))
-                  & (F.col("l.rep") < F.col("r.rep"))
-                  & (F.least("l.n_shingles", "r.n_shingles") * 100 >= F.greatest("l.n_shingles", "r.n_shingles") * percent))
+                  & (F.col("l.rep") < F.col("r.rep")) & (F.col("l.rep") != F.col("l.centre")) & may_reach("l", "r", percent))
         .select(F.col("l.rep").alias("a"), F.col("r.rep").alias("b"))
         .distinct()
-        .join(to_centre, ["a", "b"], "left_anti")
     )
     more = verify(across).checkpoint()
     if not more.isEmpty():
