@@ -20,9 +20,6 @@ from stockledger.session import checkpoint_dir
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # The largest set of a size band over the smallest.
 BAND_GROWTH = 1.25
-# What signatures cost besides themselves: one of a single token, which a common
-# passage may share with many sets, and a set that needs keys of empty segments.
-SINGLE_COST, EMPTY_COST = 4, 300
 SKETCH_WORDS = 8
 BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
 
@@ -67,14 +64,14 @@ def allocation(largest: int, percent: int) -> tuple[int, int, int]:
         return 1, 1, 0
     choices = []
     for groups in (0, 2, 3, 4):
-        for spare in range(h // 8 + 4):
+        for spare in range(h // 2 + 4):
             segments = h // 2 + 1 + spare
             mean = largest * percent / 100 / BAND_GROWTH / segments
             signed = mean * (groups - 1) / groups if groups else mean
             count = segments * groups if groups else largest + segments
             empty = segments * (groups * math.exp(-signed) if groups else (1 + mean) * math.exp(-mean))
             enough = sum(math.exp(k * math.log(empty) - empty - math.lgamma(k + 1)) for k in range(spare + 1))
-            cost = count * (1 + SINGLE_COST * signed * math.exp(-signed)) + EMPTY_COST * max(0.0, 1 - enough)
+            cost = count + largest * max(0.0, 1 - enough)  # sets short of spare segments share keys with all their like
             choices.append((cost, segments, groups, spare))
     return min(choices)[1:]
 
@@ -165,8 +162,6 @@ def linked_sets(
         for batch in batches:
             sets = [shingle_set(t, width, hashed) for t in each_text(batch.column("text"))]
             keys = [[int(x.sum()), int(mix(x ^ BAND_KEY).sum())] for x in sets]
-            signed = [signatures(x, percent).view(np.int64) for x in sets]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in signed])]).astype(np.int32)
             sketches = np.concatenate([*(sketch(x) for x in sets), np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -174,22 +169,28 @@ def linked_sets(
                     pa.array([len(x) for x in sets], pa.int64()),
                     *(pa.array(np.array([k[i] for k in keys], np.uint64).view(np.int64)) for i in (0, 1)),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*signed, np.zeros(0, np.int64)]))),
                 ],
-                ["doc_id", "n_shingles", "key_1", "key_2", "sketch", "signatures"],
+                ["doc_id", "n_shingles", "key_1", "key_2", "sketch"],
             )
 
-    schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, sketch array<long>, signatures array<long>"
+    schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, sketch array<long>"
     described = texts.mapInArrow(describe, schema).checkpoint()
     set_key = ["n_shingles", "key_1", "key_2"]
     classes = (
         described.where("n_shingles > 0").groupBy(set_key).agg(F.min("doc_id").alias("rep"), F.min("sketch").alias("sketch")).checkpoint()
     )
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = SpanHasher()
+        for batch in batches:
+            for rep, text in zip(batch.column("doc_id"), each_text(batch.column("text")), strict=True):
+                found = signatures(shingle_set(text, width, hashed), percent).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(rep, len(found)), pa.array(found)], ["rep", "signature"])
+
     by_id = Window.partitionBy("signature").orderBy("rep")
     buckets = (
-        described.withColumnRenamed("doc_id", "rep")
-        .join(classes.select("rep", *set_key), ["rep", *set_key], "left_semi")
-        .select("rep", F.explode("signatures").alias("signature"))
+        texts.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+        .mapInArrow(sign, f"rep {id_type}, signature long")
         .withColumn("centre", F.first("rep").over(by_id))
         .withColumn("other", F.coalesce(F.lag("rep").over(by_id), F.lead("rep").over(by_id)))
         .where("other is not null")
