@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,21 @@ def test_empty_tables(spark):
         decontaminate.contained_items(empty, items),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    compared = 0
+    for _ in range(1500):
+        x = np.unique(rng.integers(0, 2**63, int(np.exp(rng.uniform(0, 6.5))) + 1).astype(np.uint64))
+        changed = int(rng.integers(0, 2 * len(x) * (100 - percent) // (100 + percent) + 1))
+        added = rng.integers(0, 2**63, changed - changed // 2).astype(np.uint64)
+        y = np.unique(np.concatenate([x[changed // 2 :], added]))
+        both = len(np.intersect1d(x, y))
+        if both and 100 * both >= percent * (len(x) + len(y) - both):
+            compared += 1
+            assert len(np.intersect1d(similar_sets.signatures(x, percent), similar_sets.signatures(y, percent)))
+            bits = sum(int(v).bit_count() for v in (similar_sets.sketch(x) ^ similar_sets.sketch(y)).view(np.uint64))
+            assert bits <= len(x) + len(y) - 2 * both
+    assert compared > 500
