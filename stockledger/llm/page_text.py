@@ -21,7 +21,7 @@ from stockledger.session import checkpoint_dir
 SAMPLE_PAGES = 12
 # A table of at most this many host patterns goes to every task.
 BROADCAST_HOSTS = 50_000
-# Share of a container's varying text that one child must hold to replace it.
+# Share of the varying text that an article or main element must hold to replace its container.
 MAIN_SHARE = 0.7
 
 TOKEN = re.compile(
@@ -158,7 +158,11 @@ def align(a: Pattern, b: Pattern) -> Pattern:
 
 
 def main_container(pattern: Pattern) -> list[str]:
-    """Path to the smallest container that holds most of the varying text."""
+    """Path to the container of the article.
+
+    That is the article or main element with most of the varying text.  Other
+    containers are only entered when all text beside them is fixed.
+    """
 
     def varying(node: Pattern) -> float:
         return node.size + sum(varying(p) for p in node.parts)
@@ -170,12 +174,14 @@ def main_container(pattern: Pattern) -> list[str]:
             if part.label != "#text":
                 weights[part.label] = weights.get(part.label, 0.0) + varying(part)
         label = max(weights, key=weights.get, default=None)
-        if label is None or weights[label] < MAIN_SHARE * total or total == 0:
+        is_article = label is not None and label.partition(".")[0] in ("article", "main")
+        if label is None or weights[label] < (MAIN_SHARE if is_article else 1) * total or total == 0:
             return path
         path.append(label)
+        if is_article:
+            return path
         same = [p for p in pattern.parts if p.label == label]
         pattern = Pattern(label, parts=[x for p in same for x in p.parts])
-        total = weights[label]
 
 
 def main_text(html: str, container: list[str] | None) -> str:

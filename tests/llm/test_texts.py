@@ -103,6 +103,20 @@ def test_main_text_of_pages(spark):
     assert texts == {k: f"Title & more\n\nOne two three four {k}\n\na < b <c>" for k in range(3)} | {8: "", 9: ""}
 
 
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """Main texts of pages of one host, in order."""
+    rows = [(k, "https://a.example/x", page) for k, page in enumerate(pages)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_nested_parts_keep_the_whole_article(spark, outer):
+    page = f"<body><{outer}><h1>Title {{0}}</h1><p>lead {{0}}</p><section><p>{'long {0} ' * 50}</p></section></{outer}></body>"
+    texts = page_texts(spark, [page.format(k) for k in range(3)])
+    assert texts == [f"Title {k}\n\nlead {k}\n\n{(f'long {k} ' * 50).strip()}" for k in range(3)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     small = f"{data_root()}/sf0.001"
     encoded = corpus_pipeline.run(spark, small)
