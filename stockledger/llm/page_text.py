@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -42,14 +43,85 @@ CONTAINERS = frozenset(
 )
 ASIDE_TAGS = frozenset("aside dialog footer form head menu nav".split())
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-# Words in a class, id or role that mark what isn't the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|menu|nav|navbar|navigation|"
+# Classes, ids and roles that mark what isn't the article: names of such parts,
+# alone or joined with each other and with words for a place or a shape.
+ASIDE_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|menu|nav|navbar|navigation|"
     r"sidebar|side|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|recommended|"
-    r"newsletter|subscribe|signup|popup|modal|login|search|pagination|pager|widget|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"newsletter|subscribe|signup|popup|modal|login|search|pagination|pager|widget|complementary|contentinfo)"
 )
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:site-?header|topbar|header)(?:$|[\s_-])", re.IGNORECASE)
+SHAPE_WORD = (
+    r"(?:site|page|main|primary|secondary|global|top|bottom|left|right|inner|outer|area|bar|block|box|button|buttons|column|"
+    r"container|form|group|icons|inline|items?|links?|list|overlay|panel|posts?|articles|section|slot|thread|unit|wrap|wrapper|\d+)"
+)
+ASIDE_NAME = re.compile(rf"(?:{SHAPE_WORD}[_-]+)*{ASIDE_WORD}(?:[_-]+(?:{ASIDE_WORD}|{SHAPE_WORD}))*", re.IGNORECASE)
+HEADER_NAME = re.compile(r"(?:site|page|main|global)?[_-]?header|topbar", re.IGNORECASE)
+
+
+@dataclass(slots=True, eq=False)
+class Container:
+    """An open or closed container of a page.
+
+    ``aside`` marks a part beside the article.  ``layout`` says that the mark
+    may only describe the layout, as on a form or a container with other names.
+    """
+
+    tag: str
+    outer: Container | None
+    path: tuple[str, ...] = ()
+    in_article: bool = False
+    aside: bool = False
+    layout: bool = False
+
+    def chain(self) -> Iterator[Container]:
+        """This container and all around it."""
+        node: Container | None = self
+        while node:
+            yield node
+            node = node.outer
+
+
+@lru_cache(10_000)
+def name_marks(names: str) -> tuple[bool, bool, bool]:
+    """Whether names mark an aside, whether others stand beside them, and whether they mark a page header."""
+    marks = [bool(ASIDE_NAME.fullmatch(name)) for name in names.split()]
+    return any(marks), not all(marks), any(HEADER_NAME.fullmatch(name) for name in names.split())
+
+
+def open_container(tag: str, attributes: str, outer: Container) -> Container:
+    """The container that a tag opens, with what its tag and names say of it."""
+    names = " ".join(m[2].strip("\"'") for m in NAMED.finditer(attributes)) if attributes else ""
+    is_article = tag in ("article", "main")
+    node = Container(tag, outer, (*outer.path, f"{tag}.{names}" if names else tag), outer.in_article or is_article)
+    marked, others, header = name_marks(names)
+    by_name = marked and tag not in ("body", "html") and (outer.in_article or not is_article)
+    on_top = not node.in_article and (tag == "header" or header)
+    node.aside = by_name or on_top or tag in ASIDE_TAGS
+    node.layout = tag == "form" or others and tag not in ASIDE_TAGS
+    return node
+
+
+def beside_article(blocks: list[tuple[Container, str]]) -> list[bool]:
+    """For every block, whether it lies in an aside.
+
+    A container isn't an aside after all when it holds an article element or
+    has a mark that may be layout, no article element stands elsewhere, and it
+    has more text than all that is left outside the asides.
+    """
+    while True:
+        beside = [any(c.aside for c in node.chain()) for node, _ in blocks]
+        if not any(beside) or any(node.in_article and not b for (node, _), b in zip(blocks, beside, strict=True)):
+            return beside
+        left = sum(len(text) for (_, text), b in zip(blocks, beside, strict=True) if not b)
+        sizes: dict[Container, int] = {}
+        for (node, text), hidden in zip(blocks, beside, strict=True):
+            for c in node.chain() if hidden else ():
+                if c.aside and (c.layout or node.in_article and not c.in_article):
+                    sizes[c] = sizes.get(c, 0) + len(text)
+        largest = max(sizes, key=sizes.get, default=None)
+        if largest is None or sizes[largest] <= left:
+            return beside
+        largest.aside = False
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
@@ -58,21 +130,20 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     Inline tags and line breaks don't part a block.  White space inside a
     block is one space, and character references are decoded.
     """
-    path: tuple[str, ...] = ()
-    stack: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path outside, whether outside is an aside
-    aside, parts, blocks = False, [], []
+    here = Container("", None)
+    parts: list[str] = []
+    blocks: list[tuple[Container, str]] = []
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((path, text))
+            blocks.append((here, text))
         parts.clear()
 
     for token in TOKEN.finditer(html):
         raw = token[5]
         if raw is not None:
-            if not aside:
-                parts.append(raw)
+            parts.append(raw)
             continue
         tag = (token[3] or "").lower()
         if not tag or tag in INLINE:
@@ -83,21 +154,12 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         end_block()
         if tag not in CONTAINERS or token[4].endswith("/"):
             continue
-        if token[2]:
-            if any(tag == opened for opened, _, _ in stack):
-                while True:
-                    opened, path, aside = stack.pop()
-                    if opened == tag:
-                        break
-            continue
-        names = " ".join(m[2].strip("\"'") for m in NAMED.finditer(token[4])) if token[4] else ""
-        stack.append((tag, path, aside))
-        inside = any(opened in ("article", "main") for opened, _, _ in stack[:-1])
-        on_top = not inside and (tag == "header" or bool(HEADER_NAMES.search(names)))
-        path = (*path, f"{tag}.{names}" if names else tag)
-        aside = aside or tag in ASIDE_TAGS or on_top or (tag not in ("body", "html") and bool(ASIDE_NAMES.search(names)))
+        if not token[2]:
+            here = open_container(tag, token[4], here)
+        elif opened := next((c for c in here.chain() if c.tag == tag), None):
+            here = opened.outer
     end_block()
-    return blocks
+    return [(node.path, text) for (node, text), beside in zip(blocks, beside_article(blocks), strict=True) if not beside]
 
 
 @dataclass

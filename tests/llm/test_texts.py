@@ -117,6 +117,20 @@ def test_nested_parts_keep_the_whole_article(spark, outer):
     assert texts == [f"Title {k}\n\nlead {k}\n\n{(f'long {k} ' * 50).strip()}" for k in range(3)]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content with-sidebar'>{}</div>", "<article class='post no-comments'>{}</article>",
+        "<article class='post category-social'>{}</article>", "<article class='social'>{}</article>",
+        "<div class='page sidebar'><article>{}</article></div>", "<form id=aspnetForm><div>{}</div></form>",
+        "<div class='layout sidebar-right'>{}</div>",
+    ],
+)
+def test_names_of_the_layout_keep_the_article(around):
+    page = "<body><nav>Home</nav>" + around.format("<p>All of it.</p><div class='related-posts'>More</div>") + "<div class=comments>Nice</div></body>"
+    assert [text for _, text in page_text.text_blocks(page)] == ["All of it."]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     small = f"{data_root()}/sf0.001"
     encoded = corpus_pipeline.run(spark, small)
