@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-import heapq
-import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.session import checkpoint_dir
 
-# Pages of a host that its pattern is inferred from.
-SAMPLE_PAGES = 12
-# A table of at most this many host patterns goes to every task.
-BROADCAST_HOSTS = 50_000
-# Share of the varying text that an article or main element must hold to replace its container.
-MAIN_SHARE = 0.7
+# Least pages of a host that a fixed text stands on.
+FIXED_PAGES = 4
+# Host patterns of at most this many fixed texts (8 bytes each) go to every task.
+BROADCAST_TEXTS = 2_000_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -162,146 +157,63 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return [(node.path, text) for (node, text), beside in zip(blocks, beside_article(blocks), strict=True) if not beside]
 
 
-@dataclass
-class Pattern:
-    """A union-free expression over containers and text.
-
-    ``text`` is a fixed text, or None for a slot that varies.  ``repeated``
-    and ``optional`` mark groups.  ``size`` counts the varying characters.
-    """
-
-    label: str
-    text: str | None = None
-    repeated: bool = False
-    optional: bool = False
-    size: float = 0.0
-    parts: list[Pattern] = field(default_factory=list)
-
-
-def page_pattern(blocks: list[tuple[tuple[str, ...], str]]) -> Pattern:
-    """The page as a pattern of its own, with runs of like siblings as one repeated group."""
-    root = Pattern("")
-    for path, text in blocks:
-        node = root
-        for label in path:
-            if not node.parts or node.parts[-1].label != label:
-                node.parts.append(Pattern(label))
-            node = node.parts[-1]
-        last = node.parts[-1] if node.parts else None
-        if last and last.label == "#text":
-            last.repeated, last.text, last.size = True, None, last.size + len(text)
-        else:
-            node.parts.append(Pattern("#text", text, size=len(text)))
-    return root
-
-
-def align(a: Pattern, b: Pattern) -> Pattern:
-    """The pattern that covers both.
-
-    Texts that differ become a slot.  Containers found on one side only become
-    optional groups, and like neighbours become a repeated group.
-    """
-    text = a.text if a.text == b.text else None
-    size = 0.0 if text is not None else a.size + b.size
-    merged = Pattern(a.label, text, a.repeated or b.repeated, a.optional or b.optional, size)
-    matcher = SequenceMatcher(None, [p.label for p in a.parts], [p.label for p in b.parts], autojunk=False)
-    for kind, a1, a2, b1, b2 in matcher.get_opcodes():
-        if kind == "equal":
-            merged.parts += [align(x, y) for x, y in zip(a.parts[a1:a2], b.parts[b1:b2], strict=True)]
-            continue
-        for part in a.parts[a1:a2] + b.parts[b1:b2]:
-            if merged.parts and merged.parts[-1].label == part.label:
-                merged.parts[-1] = align(merged.parts[-1], part)
-                merged.parts[-1].repeated = True
-            else:
-                part.optional = True
-                merged.parts.append(part)
-    return merged
+def text_key(path: tuple[str, ...], text: str) -> int:
+    """64-bit key of a text at its place in a page."""
+    return int.from_bytes(blake2b("\0".join((*path, text)).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def main_container(pattern: Pattern) -> list[str]:
-    """Path to the container of the article.
+def main_text(html: str, fixed: set[int]) -> str:
+    """Varying blocks of the page, parted by an empty line.
 
-    That is the article or main element with most of the varying text.  Other
-    containers are only entered when all text beside them is fixed.
-    """
-
-    def varying(node: Pattern) -> float:
-        return node.size + sum(varying(p) for p in node.parts)
-
-    path, total = [], varying(pattern)
-    while True:
-        weights: dict[str, float] = {}
-        for part in pattern.parts:
-            if part.label != "#text":
-                weights[part.label] = weights.get(part.label, 0.0) + varying(part)
-        label = max(weights, key=weights.get, default=None)
-        is_article = label is not None and label.partition(".")[0] in ("article", "main")
-        if label is None or weights[label] < (MAIN_SHARE if is_article else 1) * total or total == 0:
-            return path
-        path.append(label)
-        if is_article:
-            return path
-        same = [p for p in pattern.parts if p.label == label]
-        pattern = Pattern(label, parts=[x for p in same for x in p.parts])
-
-
-def main_text(html: str, container: list[str] | None) -> str:
-    """Blocks of the page inside the host's main container, parted by an empty line.
-
-    A page that lacks the container is read by a pattern of its own.
+    When article and main elements hold more of them than the rest of the page,
+    only theirs count.  A page of nothing but fixed texts keeps them.
     """
     blocks = text_blocks(html)
-    for path in (container, None):
-        path = tuple(main_container(page_pattern(blocks)) if path is None else path)
-        found = [text for where, text in blocks if where[: len(path)] == path]
-        if found:
-            return "\n\n".join(found)
-    return ""
+    blocks = [(path, text) for path, text in blocks if text_key(path, text) not in fixed] or blocks if fixed else blocks
+    inside = [text for path, text in blocks if any(label.partition(".")[0] in ("article", "main") for label in path)]
+    texts = [text for _, text in blocks]
+    return "\n\n".join(inside if 2 * sum(map(len, inside)) > sum(map(len, texts)) else texts)
 
 
 def host_patterns(pages: DataFrame) -> DataFrame:
-    """Main container of every host (``host``, ``container``), from ``host, page_id, html``.
+    """Pattern of every host (``host``, ``fixed``), from all rows of ``host, html``.
 
-    Each task offers a few of its pages of a host, the ones with the smallest
-    hashes, and the smallest of all are aligned one after the other.
+    A pattern says which texts are fixed at their place, a path of containers;
+    all else varies.  A fixed text stands on at least ``FIXED_PAGES`` of the
+    host's pages and on most of those that have its place, so a template that
+    only some pages follow has fixed texts of its own.  Pages that share
+    their longest other text are copies and count once.
     """
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[str, list[tuple[int, str]]] = {}
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, ranks = batch.column("host").to_pylist(), batch.column("place").to_pylist()
-            for k, (host, rank) in enumerate(zip(hosts, ranks, strict=True)):
-                own = kept.setdefault(host, [])
-                if len(own) < SAMPLE_PAGES:
-                    heapq.heappush(own, (-rank, batch.column("html")[k].as_py()))
-                elif -rank > own[0][0]:
-                    heapq.heapreplace(own, (-rank, batch.column("html")[k].as_py()))
-        rows = [(host, -rank, json.dumps(text_blocks(html))) for host, own in kept.items() for rank, html in own]
-        columns = zip(*rows, strict=True) if rows else ([], [], [])
-        types = (pa.string(), pa.int64(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["host", "place", "blocks"])
-
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        patterns = [page_pattern([(tuple(p), t) for p, t in json.loads(b)]) for b in rows.sort_values("place")["blocks"]]
-        pattern = patterns[0]
-        for other in patterns[1:]:
-            pattern = align(pattern, other)
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "container": [main_container(pattern)]})
-
-    offered = pages.select("host", F.xxhash64("page_id").alias("place"), "html").mapInArrow(offer, "host string, place long, blocks string")
-    first = F.row_number().over(Window.partitionBy("host").orderBy("place", "blocks"))
-    sample = offered.withColumn("rank", first).where(F.col("rank") <= SAMPLE_PAGES).drop("rank")
-    return sample.groupBy("host").applyInPandas(infer, "host string, container array<string>")
+            rows: list[tuple[int, int, int, int]] = []
+            for k, html in enumerate(batch.column("html")):
+                blocks = text_blocks(html.as_py())
+                longest = sorted({text for _, text in blocks}, key=lambda t: (-len(t), t))[:2]
+                page, other = (text_key((), t) for t in (*longest, "", "")[:2])
+                found = {(path, text) for path, text in blocks}
+                rows += [(k, text_key(path, ""), text_key(path, text), other if text == longest[0] else page) for path, text in found]
+                rows += [(k, text_key(path, ""), None, page) for path in {path for path, _ in found}]
+            row, place, text, page = zip(*rows, strict=True) if rows else ((),) * 4
+            columns = [batch.column("host").take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in (place, text, page))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "place", "text", "page"])
+
+    rows = pages.select("host", "html").mapInArrow(places, "host string, place long, text long, page long")
+    counts = rows.distinct().groupBy("host", "place", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= FIXED_PAGES)
+    counts = counts.checkpoint()
+    all_pages = counts.where("text is null").select("host", "place", F.col("n").alias("of"))
+    fixed = counts.where("text is not null").join(all_pages, ["host", "place"]).where("2 * n > of")
+    return fixed.groupBy("host").agg(F.collect_set("text").alias("fixed"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Reads ``page_id``, ``url`` and ``html``.  Pages of a host are aligned into
-    one pattern, whose container of varying text is taken from every page of
-    that host.  Menus, headers, footers, sidebars, notices, adverts, forms and
-    reader comments are known by their tags and names and never count.
+    Reads ``page_id``, ``url`` and ``html``.  All pages of a host make its
+    pattern, and what is fixed there falls away from each of them.  Menus,
+    headers, footers, sidebars, notices, adverts, forms and reader comments are
+    also known by their tags and names.
 
     A null or empty page has an empty text, and so has one without any text
     outside those parts.  Pages without a url form one host.  Repeated rows
@@ -311,14 +223,18 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     patterns = host_patterns(rows).checkpoint()
-    if patterns.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS:
+    if (patterns.agg(F.sum(F.size("fixed"))).first()[0] or 0) <= BROADCAST_TEXTS:
         patterns = F.broadcast(patterns)
-    joined = rows.join(patterns, "host", "left").select("page_id", "url", "html", "container")
+    joined = rows.join(patterns, "host", "left").select("page_id", "url", "html", "host", "fixed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, set[int]] = {}
         for batch in batches:
-            containers = batch.column("container").to_pylist()
-            texts = [main_text(h.as_py(), c) for h, c in zip(batch.column("html"), containers, strict=True)]
+            texts = []
+            for html, host, fixed in zip(batch.column("html"), batch.column("host").to_pylist(), batch.column("fixed"), strict=True):
+                if host not in known:
+                    known[host] = set(fixed.as_py() or ())
+                texts.append(main_text(html.as_py(), known[host]))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["page_id", "url", "text", "n_chars"],

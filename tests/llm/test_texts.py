@@ -131,6 +131,16 @@ def test_names_of_the_layout_keep_the_article(around):
     assert [text for _, text in page_text.text_blocks(page)] == ["All of it."]
 
 
+def test_fixed_texts_of_all_pages_fall_away(spark):
+    # Made-up pages: a common template, a rarer one with its article beside main, and copies of one article.
+    usual = "<main><p>Story {0} of the day</p><p>All rights are ours</p></main>"
+    rarer = "<main><p>Hello reader</p></main><div class=story><p>Story {0} of the rarer kind</p><p>Printed in Ulm</p></div>"
+    texts = page_texts(spark, [usual.format(k) for k in range(40)] + [rarer.format(k) for k in range(40, 46)])
+    assert texts[:40] == [f"Story {k} of the day" for k in range(40)]
+    assert [t.replace("Hello reader\n\n", "") for t in texts[40:]] == [f"Story {k} of the rarer kind" for k in range(40, 46)]
+    assert page_texts(spark, ["<p>One long article</p><p>in two parts</p>"] * 9) == ["One long article\n\nin two parts"] * 9
+
+
 def test_pipeline_keeps_clean_documents(spark):
     small = f"{data_root()}/sf0.001"
     encoded = corpus_pipeline.run(spark, small)
