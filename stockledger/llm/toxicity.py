@@ -19,12 +19,14 @@ STANDS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t",
 }
-SYMBOLS = "".join(re.escape(c) for c in STANDS_FOR)
-# Four or more single characters with one separator between each two.
-SPACED = re.compile(rf"(?<!\S)(?:[a-z{SYMBOLS}][ .*_-]){{3,}}[a-z{SYMBOLS}](?![^\W_])")
-# A word with a stand-in beside a letter, or with a letter three times in a row.
-# Marks at its end are punctuation.
-CODED = re.compile(rf"[a-z{SYMBOLS}]*(?:([a-z])\1\1|[{SYMBOLS}][a-z]|[a-z][0-9])[a-z{SYMBOLS}]*(?<![!|+])")
+# Of these, marks that may also be punctuation at a word's end.
+MARKS = "!|+"
+# What may part the letters of a word that is written with gaps.
+GAPS = " .*_-"
+# Least number of single characters in a row that are read across their gaps.
+SPACED_LETTERS = 4
+# Log probability that a letter written twice is a stretched one.
+STRETCHED = -8.0
 
 # Symbol classes of the character model: a to z are 1 to 26, bytes of other
 # alphabets 27, everything else 0.
@@ -36,7 +38,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 IS_LETTER = (CLASS_OF > 0) & (CLASS_OF < 27)
 IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in STANDS_FOR])
-IS_DIGIT = np.isin(np.arange(256), [ord(c) for c in "0123456789"])
+IS_GAP = np.isin(np.arange(256), [ord(c) for c in GAPS])
+IS_WORD = (CLASS_OF > 0) | IS_SYMBOL | np.isin(np.arange(256), [ord(c) for c in "0123456789"])
 
 # Texts of label 0 and label 1 that the scorer is fitted on, at most.
 FIT_DOCS = (12000, 4000)
@@ -77,64 +80,102 @@ def character_model(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(probability).astype(np.float32)
 
 
+def readings(run: str, last: bool) -> list[tuple[str, float]]:
+    """What a run of one character may stand for, each with its log probability."""
+    char, length = run[0], len(run)
+    if char in GAPS:
+        return [("", 0.0), (" ", 0.0)]
+    letters = STANDS_FOR.get(char, char)
+    found = [(c, STRETCHED if length == 2 else 0.0) for c in letters]
+    if length > 1:
+        found += [(c + d, 0.0) for c in letters for d in letters]
+    if last and char in MARKS:
+        found.append((run, 0.0))
+    return found
+
+
 class Restorer:
     """Reads disguised words as the likeliest letters under a character model."""
 
     def __init__(self, log_probability: np.ndarray) -> None:
         self.log_probability = log_probability
+        self.flat = memoryview(np.ascontiguousarray(log_probability).ravel())
         self.decode = lru_cache(100_000)(self._decode)
 
-    def __getstate__(self) -> np.ndarray:
-        return self.log_probability
-
-    def __setstate__(self, log_probability: np.ndarray) -> None:
-        self.__init__(log_probability)
+    def __reduce__(self) -> tuple:
+        return Restorer, (self.log_probability,)
 
     def _decode(self, word: str) -> str:
-        """Viterbi path through the word's lattice of possible letters.
+        """Viterbi path through the lattice of possible letters.
 
-        A stand-in may be each of its letters, and a letter stretched to three
-        or more may be one or two.  A state is the last three letters.
+        A stand-in may be each of its letters, a stretched letter may be one or
+        two, a mark at the end may be punctuation, and a gap may be a word break
+        or nothing.  A state is the last three letters.
         """
-        lattice: list[tuple[str, ...]] = []
-        for run in re.finditer(r"(.)\1*", word):
-            char, length = run[1], len(run[0])
-            options = tuple(STANDS_FOR.get(char, char))
-            lattice += [options] * length if length < 3 else [(*options, *(2 * o for o in options))]
-        states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
-        for options in [*lattice, (" ",)]:
-            following: dict[tuple[int, int, int], tuple[float, str]] = {}
+        lattice = [readings(run[0], run.end() == len(word)) for run in re.finditer(r"(.)\1*", word, re.DOTALL)]
+        states: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
+        for options in [*lattice, [(" ", 0.0)]]:
+            following: dict[int, tuple[float, tuple]] = {}
             for state, (score, path) in states.items():
-                for option in options:
-                    at, total = state, score
+                for option, cost in options:
+                    at, total = state, score + cost
                     for char in option:
-                        letter = ord(char) - 96 if "a" <= char <= "z" else 0
-                        total += float(self.log_probability[(*at, letter)])
-                        at = (*at[1:], letter)
+                        place = at * CLASSES + (ord(char) - 96 if "a" <= char <= "z" else 0)
+                        total += self.flat[place]
+                        at = place % CLASSES**3
                     if at not in following or total > following[at][0]:
-                        following[at] = (total, path + option)
+                        following[at] = (total, (path, option))
             states = following
-        return max(states.values())[1][:-1]
+        path, found = max(states.values(), key=lambda s: s[0])[1][0], []
+        while path:
+            path, option = path
+            found.append(option)
+        return "".join(reversed(found))
+
+    def coded_words(self, lower: np.ndarray) -> list[tuple[int, int]]:
+        """Words with a stand-in beside a letter, or with a letter repeated where that is unlikely."""
+        letter, symbol = IS_LETTER[lower], IS_SYMBOL[lower]
+        sign = np.flatnonzero(symbol[:-1] & letter[1:] | letter[:-1] & symbol[1:])
+        twice = np.flatnonzero(letter[3:] & (lower[3:] == lower[2:-1])) + 3
+        c = CLASS_OF[lower]
+        unlikely = self.log_probability[c[twice - 3], c[twice - 2], c[twice - 1], c[twice]] < STRETCHED
+        sign = np.concatenate([sign, twice[unlikely | (lower[twice - 2] == lower[twice])]])
+        if len(sign) == 0:
+            return []
+        starts, ends = runs(letter | symbol)
+        chosen = np.unique(np.searchsorted(starts, sign, side="right") - 1)
+        return list(zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True))
+
+    def spaced_words(self, lower: np.ndarray) -> list[tuple[int, int]]:
+        """Rows of single letters or stand-ins with one gap between each two."""
+        word = IS_WORD[lower]
+        single = np.flatnonzero(~word[:-2] & (IS_LETTER | IS_SYMBOL)[lower[1:-1]] & ~word[2:]) + 1
+        if len(single) < SPACED_LETTERS:
+            return []
+        linked = (np.diff(single) == 2) & IS_GAP[lower[single[:-1] + 1]]
+        rows = [(int(single[a]), int(single[b]) + 1) for a, b in zip(*runs(linked), strict=True) if b - a + 1 >= SPACED_LETTERS]
+        return [(a, b) for a, b in rows if IS_LETTER[lower[a:b]].any()]
 
     def restore(self, text: str) -> str:
         """Lower-case text with every disguised word replaced."""
-        text = SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]), text.lower())
-        return CODED.sub(lambda m: self.decode(m[0]), text)
+        return self(np.frombuffer(text.encode(), np.uint8)).tobytes().decode()[1:-1]
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
         """Restored bytes of one text, between two spaces.
 
         Most texts hold no sign of a disguise and are only lower-cased.
         """
-        data = np.concatenate([[32], data, [32]]).astype(np.uint8)
-        lower, letter, digit, symbol = LOWER[data], IS_LETTER[data], IS_DIGIT[data], IS_SYMBOL[data]
-        gap = ~(letter | symbol | (data >= 128))
-        coded = (symbol[:-1] & letter[1:]).any() or (letter[:-1] & digit[1:]).any()
-        stretched = (letter[2:] & (lower[2:] == lower[1:-1]) & (lower[2:] == lower[:-2])).any()
-        one = gap[:-2] & ~gap[1:-1] & gap[2:]  # a single character between two gaps
-        if coded or stretched or (one[:-4] & one[2:-2] & one[4:]).any():
-            lower = np.frombuffer(f" {self.restore(data[1:-1].tobytes().decode('utf-8', 'replace'))} ".encode(), np.uint8)
-        return lower
+        lower = LOWER[np.concatenate([[32], data, [32]]).astype(np.uint8)]
+        if len(data) < 2:
+            return lower
+        spans = sorted(self.coded_words(lower) + self.spaced_words(lower))
+        if not spans:
+            return lower
+        raw, parts, done = lower.tobytes(), [], 0
+        for start, end in spans:
+            parts += [raw[done:start], self.decode(raw[start:end].decode()).encode()]
+            done = end
+        return np.frombuffer(b"".join([*parts, raw[done:]]), np.uint8)
 
 
 class RestoredWords:
