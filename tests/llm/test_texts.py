@@ -150,3 +150,16 @@ def test_pipeline_keeps_clean_documents(spark):
     assert 0.8 * docs.count() < encoded.count() < docs.count()
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, small)
     assert kept.columns == docs.columns
+
+
+def test_stages_tell_rows_apart_without_ids(spark):
+    small = f"{data_root()}/sf0.001"
+    item = queries.table(spark, small, "benchmark").first().text
+    clean = " ".join(f"word{k}" for k in range(60))
+    near = clean.replace("word59", "other")
+    rows = [(1, "twice"), (1, "twice"), (None, "no id"), (None, "no id"), (None, clean), (None, near), (2, item), (2, "clean"), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, small)
+    left = sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    assert left == [(0, "no id"), (0, clean), (1, "twice"), (2, "clean")]
