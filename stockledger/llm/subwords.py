@@ -16,8 +16,6 @@ from stockledger.llm.textbatch import SpanHasher, mix, ragged_positions, text_sl
 SPACE_MARK = "▁"
 NO_MERGE = np.iinfo(np.int64).max
 DROPOUT = 0.1
-# Documents are spread over this many segmentations of a word.
-VARIANTS = 8
 
 
 class SubwordModel:
@@ -50,7 +48,11 @@ class SubwordModel:
 
 
 class Encoder:
-    """Encodes slices of text; each different word of a slice is merged once."""
+    """Encodes slices of text.
+
+    Each different word of a slice is merged once without dropout.  Only where
+    dropout skips one of these merges is a word merged on its own.
+    """
 
     def __init__(self, model: SubwordModel, dropout: float, seed: int) -> None:
         self.model, self.seed = model, np.uint64(seed)
@@ -62,16 +64,24 @@ class Encoder:
         self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
         self.all_bytes = np.frombuffer(b"".join(model.piece_bytes), np.uint8)
 
-    def merge_words(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def skips(self, keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Whether words with these keys skip these merges (place and product as one number)."""
+        return mix(keys + merges.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) < self.threshold
+
+    def merge_words(
+        self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Merge the symbols of many words at once.
 
         In every round each word merges the best pair on its agenda: the one
         with the lowest rank, then the leftmost.  A hash of the word's key, the
-        pair's place and its product skips a candidate for good.
+        pair's place and its product skips a candidate for good; without keys
+        none is skipped.  Returns all tokens, their number in each word, all
+        merges made, and their number in each word.
         """
         word = np.repeat(np.arange(len(lengths)), lengths)
         place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        done: list[tuple[np.ndarray, np.ndarray]] = []
+        done, made = ([(np.zeros(0, np.int64), np.zeros(0, np.int64))] for _ in range(2))
         symbols = symbols.astype(np.int64)
         while len(symbols):
             pair = symbols[:-1] * self.model.size + symbols[1:]
@@ -79,9 +89,9 @@ class Encoder:
             fits = (self.model.pairs[at] == pair) & (word[:-1] == word[1:]) & (symbols[1:] < self.model.size)
             index = np.flatnonzero(fits)
             product = self.model.merged[at[index]]
-            draw = mix(keys[word[index]] + (place[index] * self.model.size + product).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            kept = (draw >> np.uint64(32)) >= self.threshold
-            index, product = index[kept], product[kept]
+            if keys is not None:
+                kept = ~self.skips(keys[word[index]], place[index] * self.model.size + product)
+                index, product = index[kept], product[kept]
             best = np.full(len(symbols), NO_MERGE)
             best[index] = self.model.rank[product] << 32 | index
             first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
@@ -91,14 +101,17 @@ class Encoder:
             finished = ~np.repeat(open_words, np.diff(np.append(first, len(symbols))))
             done.append((word[finished], symbols[finished]))
             symbols[left] = self.model.merged[at[left]]
+            made.append((word[left], place[left] * self.model.size + symbols[left]))
             keep = ~finished
             keep[left + 1] = False
             symbols, word, place = symbols[keep], word[keep], place[keep]
-        words, tokens = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in zip(*done, strict=True)) if done else (np.zeros(0, np.int64),) * 2
-        order = np.argsort(words, kind="stable")
-        return tokens[order], np.bincount(words, minlength=len(lengths))
+        found = []
+        for rows in (done, made):
+            words, values = (np.concatenate(x) for x in zip(*rows, strict=True))
+            found += [values[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))]
+        return tuple(found)
 
-    def encode(self, texts: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str], text_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, one after the other, and each text's number of tokens."""
         codes = np.frombuffer("".join(f" {t}" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.array([len(t) + 1 for t in texts])
@@ -110,10 +123,17 @@ class Encoder:
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(codes))
         text_of = np.searchsorted(text_starts, starts, side="right") - 1
-        keys = mix(self.hashed(symbols, starts, ends) + mix(variants[text_of] + self.seed))
-        distinct, sample, word = np.unique(keys, return_index=True, return_inverse=True)
-        lengths = (ends - starts)[sample]
-        tokens, counts = self.merge_words(symbols[ragged_positions(starts[sample], lengths)], lengths, distinct)
+        _, sample, word = np.unique(self.hashed(symbols, starts, ends), return_index=True, return_inverse=True)
+        lengths = ends - starts
+        tokens, counts, merges, n_merges = self.merge_words(symbols[ragged_positions(starts[sample], lengths[sample])], lengths[sample])
+        if self.threshold:
+            keys = mix(mix(text_keys + self.seed)[text_of] + (starts - text_starts[text_of]).astype(np.uint64))
+            here = ragged_positions((np.cumsum(n_merges) - n_merges)[word], n_merges[word])
+            place = np.repeat(np.arange(len(word)), n_merges[word])
+            own = np.unique(place[self.skips(keys[place], merges[here])])
+            own_tokens, own_counts, _, _ = self.merge_words(symbols[ragged_positions(starts[own], lengths[own])], lengths[own], keys[own])
+            word[own] = len(counts) + np.arange(len(own))
+            tokens, counts = np.concatenate([tokens, own_tokens]), np.concatenate([counts, own_counts])
         tokens, counts = self.spell_unknown(tokens, counts)
         token_starts = np.cumsum(counts) - counts
         per_text = np.bincount(text_of, weights=counts[word], minlength=len(texts)).astype(np.int64)
@@ -163,7 +183,8 @@ def encode_texts(
     says that the tokens decode to the text's very bytes.
 
     Candidate merges are skipped at the rate ``dropout``, by a hash of the
-    seed, the document's variant, the word and the merge.  A rerun thus gives
+    seed, the document, the word's place in it and the merge, so every
+    occurrence of a word is drawn anew.  A rerun gives
     the same tokens, another seed gives others, and at rate 0 the tokens are
     those of the model's own encoder.  Characters outside the vocabulary become
     their bytes.
@@ -173,18 +194,16 @@ def encode_texts(
     ``lossless`` then shows.  Repeated rows get equal tokens.  Other columns
     are ignored.
     """
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(VARIANTS)).alias("variant")
-    )
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("text_key"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model, dropout, seed)
         for batch in batches:
-            variants = batch.column("variant").to_numpy().astype(np.uint64)
+            text_keys = batch.column("text_key").to_numpy().view(np.uint64)
             for start, stop, data, offsets in text_slices(batch.column("text")):
                 whole = data.tobytes()
                 raw = [whole[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                tokens, counts = encoder.encode([t.decode("utf-8", "replace") for t in raw], variants[start:stop])
+                tokens, counts = encoder.encode([t.decode("utf-8", "replace") for t in raw], text_keys[start:stop])
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 same = [a == b for a, b in zip(encoder.decode(tokens, counts), raw, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -75,6 +75,16 @@ def test_subwords_decode_without_loss(spark):
     assert again == encoded.agg(F.sum("n_tokens")).first()[0] != other
 
 
+def test_every_occurrence_of_a_word_is_drawn_anew():
+    model = subwords.load_model()
+    encoder = subwords.Encoder(model, 0.1, 1)
+    tokens, counts = encoder.encode(["a " * 9999 + "a", "unbelievable " * 3000], np.arange(2, dtype=np.uint64))
+    single = tokens[: counts[0]]  # " a" is made by a single merge
+    assert 0.08 < np.mean(np.bincount(single)[single] < 5000) / 2 < 0.12
+    words = "".join(f"|{model.piece_bytes[k].decode()}" for k in tokens[counts[0] :]).split("| ")
+    assert len(set(words)) > 20
+
+
 def test_shards_are_exact_and_gapless(spark, monkeypatch):
     monkeypatch.setattr(sharding, "SLICE_ROWS", 30)
     docs = spark.range(0, 1003, 1, 7).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
