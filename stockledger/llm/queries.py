@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import decontaminate, exact_dedup, language_id, page_text, quality, repeated_spans, sharding, similar_sets, subwords, toxicity
+from stockledger.llm import decontaminate, exact_dedup, language_id, page_text, quality, repeated_spans, sharding, similar_sets, subwords, toxicity, web_archive
+from stockledger.session import new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that repeat."""
     return repeated_spans.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to a web archive and read it back through the archive's index."""
+    pages, folder = table(spark, data_dir, "pages"), new_run_dir(spark, "web_archive")
+    web_archive.write_archive(pages, folder)
+    captures = web_archive.find_captures(spark, folder, pages)
+    id_type = pages.schema["page_id"].dataType
+    return web_archive.read_captures(captures, folder).select(
+        F.col("page_id").cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+    )
