@@ -15,7 +15,7 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import sha1
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -162,7 +162,7 @@ def write_index(captures: DataFrame, folder: str) -> None:
         system, root = shared_folder(folder)
         lines = ("\t".join(map(str, row)) for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         name, offset, directory, last = uuid.uuid4().hex, 0, [], ""
-        block = [line for line, _ in zip(lines, range(BLOCK_LINES))]
+        block = list(islice(lines, BLOCK_LINES))
         if not block:
             return
         system.create_dir(root)
@@ -172,7 +172,7 @@ def write_index(captures: DataFrame, folder: str) -> None:
                 out.write(data)
                 directory.append(f"{block[0].split(chr(9))[0]}\t{offset}\t{len(data)}")
                 offset, last = offset + len(data), block[-1].split("\t")[0]
-                block = [line for line, _ in zip(lines, range(BLOCK_LINES))]
+                block = list(islice(lines, BLOCK_LINES))
         with system.open_output_stream(f"{root}/{name}.idx", compression=None) as out:
             out.write("\n".join(directory).encode())
         yield pa.RecordBatch.from_pydict({"name": [name], "first_key": [directory[0].split("\t")[0]], "last_key": [last]})
