@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A group with more than one of this many parts of all grouped rows is a hot one.
 HOT_PARTS = 1000
+# Most bytes of a table that is sent to every task.
+BROADCAST_BYTES = 16 << 20
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, value: str) -> DataFrame:
@@ -31,3 +33,9 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, value
         .join(others, "cold_key", "left")
         .select(*rows.columns, F.coalesce("hot_found", "cold_found")["value"].alias(value))
     )
+
+
+def broadcast_small(table: DataFrame, row_bytes: Column | int = 40) -> DataFrame:
+    """The table, to be broadcast if its measured size allows it and shuffled if not."""
+    size = table.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table

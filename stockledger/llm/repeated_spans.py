@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.llm.hot_keys import broadcast_small
 from stockledger.llm.ngram_model import each_text
 from stockledger.llm.textbatch import BASE, BYTE_KEYS, INVERSE, mix
 from stockledger.session import checkpoint_dir
@@ -23,8 +24,6 @@ SHALLOW = 2
 # Suffixes that are ordered together; larger groups are split.
 GROUP_ROWS = 20_000
 CHUNK_ROWS = 4_000
-# Positions or spans in a table that may go to every task (4 or 8 bytes each).
-BROADCAST_VALUES = 8_000_000
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -169,12 +168,6 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)]
 
 
-def bounded(table: DataFrame, values: str) -> DataFrame:
-    """The table with a broadcast hint when its measured size is small."""
-    size = table.agg(F.sum(F.size(values) + 4)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_VALUES else table
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove every byte covered by a 200-byte string that also starts elsewhere.
 
@@ -243,7 +236,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     contexts = (
         rows.select("doc", "text")
-        .join(bounded(shared, "at"), "doc")
+        .join(broadcast_small(shared, F.size("at") * 48 + 40), "doc")
         .mapInArrow(surround, "anchor long, part int, split boolean, doc long, places array<int>, before int, context binary")
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part", "doc")
@@ -343,4 +336,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             )
 
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<int>>"
-    return rows.join(bounded(spans, "found"), "doc", "left").select("doc_id", "text", "found").mapInArrow(cut, schema)
+    return rows.join(broadcast_small(spans, F.size("found") * 32 + 40), "doc", "left").select("doc_id", "text", "found").mapInArrow(cut, schema)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import connected_components
+from stockledger.llm.hot_keys import broadcast_small
 from stockledger.llm.ngram_model import each_text
 from stockledger.llm.textbatch import SpanHasher, mix, runs
 from stockledger.llm.toxicity import LOWER
@@ -187,10 +188,14 @@ def linked_sets(
                 found = signatures(shingle_set(text, width, hashed), percent).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.repeat(rep, len(found)), pa.array(found)], ["rep", "signature"])
 
+    # One text of each class is signed.  Where few texts are left out, all others stay where they are.
+    reps = classes.select(F.col("rep").alias("doc_id"))
+    others = described.where("n_shingles > 0").select("doc_id").join(reps, "doc_id", "left_anti").distinct().checkpoint()
+    few = broadcast_small(others)
+    chosen = texts.join(reps, "doc_id", "left_semi") if few is others else texts.join(few, "doc_id", "left_anti")
     by_id = Window.partitionBy("signature").orderBy("rep")
     buckets = (
-        texts.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(sign, f"rep {id_type}, signature long")
+        chosen.mapInArrow(sign, f"rep {id_type}, signature long")
         .withColumn("centre", F.first("rep").over(by_id))
         .withColumn("other", F.coalesce(F.lag("rep").over(by_id), F.lead("rep").over(by_id)))
         .where("other is not null")
@@ -215,9 +220,9 @@ def linked_sets(
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
         sets = (
-            texts.join(ids, "doc_id", "left_semi")
+            texts.join(broadcast_small(ids), "doc_id", "left_semi")
             .mapInArrow(shingle_sets, f"rep {id_type}, tokens binary")
             .dropDuplicates(["rep"])
             .checkpoint()
