@@ -62,6 +62,19 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places.astype(np.int32), hashes[places]
 
 
+def covered_starts(places: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the spans whose least anchor, the first of equal ones, is each given one."""
+    first, last = np.maximum(places - REACH + 1, 0), np.minimum(places, size - SPAN)
+    for step in range(1, len(places)):
+        near = places[step:] - places[:-step] < REACH
+        if not near.any():
+            break
+        left, right = near & (hashes[:-step] <= hashes[step:]), near & (hashes[step:] < hashes[:-step])
+        first[step:] = np.where(left, np.maximum(first[step:], places[:-step] + 1), first[step:])
+        last[:-step] = np.where(right, np.minimum(last[:-step], places[step:] - REACH), last[:-step])
+    return first, last
+
+
 def common_prefix(a: bytes, b: bytes) -> int:
     n = min(len(a), len(b))
     return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
@@ -178,7 +191,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs of start and end.
 
     Copies of a span share an anchor.  Only the surroundings of anchors that
-    occur twice are gathered, ordered as suffixes, and compared.  An anchor
+    occur twice are gathered, as far as spans have them as their least one,
+    ordered as suffixes, and compared.  An anchor
     with more than ``group_rows`` places is split, and the different spans of
     its parts are then matched by their hashes.
 
@@ -217,15 +231,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 at = at.values
                 place = at.field("place").to_numpy()
                 whole, contexts = data.tobytes(), {}
+                places, hashes = anchors(data)
+                first, last = (x[np.searchsorted(places, place)].tolist() for x in covered_starts(places, hashes, len(data)))
                 for k, p in enumerate(place.tolist()):
-                    start = max(p - REACH + 1, 0)
-                    contexts.setdefault((p - start, whole[start : p + SPAN]), []).append(k)
-                first = pa.array([k[0] for k in contexts.values()])
+                    if first[k] <= last[k]:
+                        contexts.setdefault((p - first[k], whole[first[k] : last[k] + SPAN]), []).append(k)
+                one = pa.array([k[0] for k in contexts.values()], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        at.field("anchor").take(first),
-                        at.field("part").take(first),
-                        at.field("split").take(first),
+                        at.field("anchor").take(one),
+                        at.field("part").take(one),
+                        at.field("split").take(one),
                         pa.array([doc] * len(contexts), pa.int64()),
                         pa.array([np.sort(place[k]) for k in contexts.values()], pa.list_(pa.int32())),
                         pa.array([left for left, _ in contexts], pa.int32()),
