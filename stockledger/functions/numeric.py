@@ -63,6 +63,12 @@ def round_half_up(value: Column, scale: int) -> Column:
     return F.round(value, scale).cast("double")
 
 
+def typed_number(text: Column) -> Column:
+    """Typed text as a double; null when, but for spaces around it, it isn't a decimal number."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), trimmed.try_cast("double"))
+
+
 def mean_parts(value: Column) -> tuple[Column, Column, Column, Column]:
     """Sums and counts that :func:`rounded_mean` needs; they may be summed over groups first."""
     fitting = value.cast("string").try_cast("decimal(30,12)")
@@ -75,10 +81,12 @@ def rounded_mean(total: Column, fitting: Column, total_double: Column, count: Co
     Exact to twelve decimals while every value fits; a mean that includes a
     larger value is taken in doubles, so none is dropped.
     """
-    doubled = F.abs(total) * F.lit(2 * 10**scale).cast("decimal(6,0)") + fitting
+    # These types leave room for all twelve decimals; a larger total is divided in doubles.
+    sized = total.try_cast("decimal(29,12)")
+    doubled = F.abs(sized) * F.lit(2 * 10**scale).cast("decimal(6,0)") + fitting.cast("decimal(20,0)")
     steps = idiv(doubled, fitting * 2) * F.signum(total)
     exact_mean = F.when(fitting > 0, steps / F.lit(float(10**scale)))
-    return F.when(fitting == count, exact_mean).otherwise(F.round(total_double / F.when(count > 0, count), scale))
+    return F.when((fitting == count) & (sized.isNotNull() | total.isNull()), exact_mean).otherwise(F.round(total_double / F.when(count > 0, count), scale))
 
 
 def round_ratio_int(numerator: Column, denominator: Column, scale: int) -> Column:

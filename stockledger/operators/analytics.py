@@ -9,14 +9,14 @@ partition is bounded by the number of days in the period.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import PERIOD_END, PERIOD_START, quarter_end, quarter_label
 from stockledger.functions.numeric import exact, idiv, round_ratio
 from stockledger.operators import ledger as L
 from stockledger.operators import movements as M
-from stockledger.operators.params import literal_struct_array, parameter_rows
+from stockledger.operators.params import pair_with_parameters
 
 SERIES = ["warehouse_id", "product_id"]
 RUN = ["warehouse_id", "product_id", "quarter"]
@@ -239,33 +239,27 @@ def alert_rule_comparison(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     Rule basis ``days``: opening and threshold are that many days of the run's
     mean shipments; basis ``volume_share``: that share of the run's total.  The
     floored stock for any opening level follows from the run's cumulative net
-    flow and its running minimum, so all rules are evaluated in one pass over
-    the ledger with one conditional count per rule.
+    flow and its running minimum, so every ledger row is set against every
+    rule in place, and only counts are shuffled.
     """
-    rows = parameter_rows(rules.select("rule", "basis", "opening", "safety"))
-    s = F.col("run_shipped").cast("long")
-    n = F.col("run_days").cast("long")
-    counts = []
-    for i, r in enumerate(rows):
-        # Rule levels have two decimals: scale them to integers so the per-row work stays in longs.
-        o100, t100 = int(r["opening"] * 100), int(r["safety"] * 100)
-        if r["basis"] == "days":
-            opening, threshold = idiv(s * o100, n * 100), idiv(s * t100, n * 100)
-        elif r["basis"] == "volume_share":
-            opening, threshold = idiv(s * o100, F.lit(100)), idiv(s * t100, F.lit(100))
-        else:
-            raise ValueError(f"unknown alert basis {r['basis']!r}")
-        closing = L.floored_stock(opening)
-        counts.append(F.count_if(closing < threshold).alias(f"_r{i}"))
-    totals = ledger.agg(F.count(F.lit(1)).alias("_days"), *counts)
-    per_rule = totals.select(
-        "_days",
-        F.inline(F.array(*[F.struct(F.lit(r["rule"]).alias("rule"), F.col(f"_r{i}").alias("alert_days"))
-                           for i, r in enumerate(rows)])),
+    # Rule levels have two decimals: as whole hundredths the per-row work stays in longs.
+    hundredths = lambda level: (F.col(level) * 100).cast("long").alias(level)
+    levels = rules.select("rule", "basis", hundredths("opening"), hundredths("safety"))
+    runs = ledger.select("net_cum", "net_cum_min", F.col("run_shipped").cast("long").alias("_s"), F.col("run_days").cast("long").alias("_n"))
+
+    def units(level: str) -> Column:
+        total = F.col("_s") * F.col(level)
+        unknown = F.raise_error(F.concat(F.lit("unknown alert basis "), F.col("basis"))).cast("long")
+        by_share = F.when(F.col("basis") == "volume_share", idiv(total, F.lit(100))).otherwise(unknown)
+        return F.when(F.col("basis") == "days", idiv(total, F.col("_n") * 100)).otherwise(by_share)
+
+    closing = L.floored_stock(units("opening"))
+    counts = pair_with_parameters(runs, levels).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("_days"), F.count_if(closing < units("safety")).alias("alert_days")
     )
-    return per_rule.select(
+    return rules.select("rule").join(counts, "rule", "left").select(
         "rule",
-        F.col("alert_days").cast("long"),
+        F.coalesce("alert_days", F.lit(0)).cast("long").alias("alert_days"),
         round_ratio(F.col("alert_days") * 100, F.col("_days"), 1).alias("alert_pct"),
     )
 
@@ -357,20 +351,15 @@ def product_mix_drift(
     ``quantity``.  Products outside the mix are left out; a quarter with no
     mix energy gives null shares.
     """
-    lines = parameter_rows(mix.select("product_id", "line", "share"))
     kinds = products.select(F.col("id").alias("product_id"), F.col("capacity_kWh").alias("_kwh"))
-    mix_ids = [r["product_id"] for r in lines]
     energy = (
-        shipments.where(F.col("product_id").isin(*mix_ids))
+        shipments.join(mix.select("product_id"), "product_id", "left_semi")
         .join(kinds, "product_id")
         .groupBy(quarter_label("date").alias("quarter_label"), "product_id")
         .agg(F.sum(F.col("quantity").cast("decimal(38,0)") * exact(F.col("_kwh"))).alias("_e"))
     )
     quarters = period_quarters(shipments.sparkSession, start, end)
-    grid = quarters.select(
-        "quarter_label",
-        F.inline(literal_struct_array(lines, {"product_id": "string", "line": "string", "share": "decimal(5,4)"})),
-    )
+    grid = pair_with_parameters(quarters, mix.select("product_id", "line", "share"))
     df = grid.join(energy, ["quarter_label", "product_id"], "left").withColumn("_e", F.coalesce("_e", F.lit(0)))
     total = F.sum("_e").over(Window.partitionBy("quarter_label"))
     df = df.withColumn("_t", total)

@@ -27,10 +27,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import PERIOD_END, PERIOD_START, quarter_label
-from stockledger.functions.numeric import exact, idiv, round_ratio_int
+from stockledger.functions.numeric import exact, idiv, round_ratio_int, typed_number
 
 FLOW_COLUMNS = ("units_shipped", "units_produced", "units_received")
 SERIES = ("warehouse_id", "product_id")
+# Largest storage limit that is told apart from larger ones.
+MOST_UNITS = 10**18
 
 
 def zero_fill(
@@ -143,26 +145,31 @@ def storage_capacity(
 
     ``trunc(capacity_gwh * 10^6 / capacity_kWh * fraction)``, at least 1, in
     exact arithmetic.  The site capacity is typed text: it is trimmed, and a
-    value that is not a number gives a null limit.  The decimals are scaled
-    to integers once per site (micro-GWh) and product (centi-kWh), so the
-    per-row work is one long division: ``limit = gwh_u * 10^6 * fraction * 100
-    / (kwh_c * 10^6)``.
+    value that is not a number gives a null limit.  Limits from 10^18 units on
+    are set to that many, which no stock comes near.  The decimals are scaled
+    to integers once per site (micro-GWh) and product (micro-kWh).
     """
     gwh = F.trim(F.col("capacity_gwh")).try_cast("decimal(38,6)")
     sites = warehouses.select(
-        F.col("id").alias("warehouse_id"), (gwh * F.lit(10**6)).cast("long").alias("_gwh_u")
+        F.col("id").alias("warehouse_id"),
+        (gwh * F.lit(10**6)).try_cast("decimal(32,0)").alias("_gwh_u"),
+        typed_number(F.col("capacity_gwh")).alias("_gwh"),
     )
     kinds = products.select(
         F.col("id").alias("product_id"), (exact(F.col("capacity_kWh")) * F.lit(10**6)).cast("long").alias("_kwh_u")
     )
     # fraction * 10^6 as an exact integer ratio num / den (0.04 -> 40000 / 1).
     num, den = _as_ratio(fraction)
-    raw = F.when(F.col("_kwh_u") > 0, idiv(F.col("_gwh_u").cast("decimal(24,0)") * num, F.col("_kwh_u") * den))
+    about = F.col("_gwh") * (10.0**6 * num / den) / F.col("_kwh_u")
+    raw = F.when(
+        F.col("_kwh_u") > 0,
+        F.when(about >= MOST_UNITS, F.lit(MOST_UNITS)).when(about < 1, F.lit(1)).otherwise(idiv(F.col("_gwh_u") * num, F.col("_kwh_u") * den)),
+    )
     return (
         pairs.join(sites, "warehouse_id", "left")
         .join(kinds, "product_id", "left")
-        .withColumn("max_storage", F.when(raw.isNotNull(), F.greatest(raw, F.lit(1).cast("long"))))
-        .drop("_gwh_u", "_kwh_u")
+        .withColumn("max_storage", F.when(F.col("_gwh").isNotNull(), F.greatest(raw, F.lit(1).cast("long"))))
+        .drop("_gwh_u", "_gwh", "_kwh_u")
     )
 
 

@@ -1,39 +1,16 @@
-"""Small parameter tables as literal rows.
+"""Small parameter tables, paired with every row of a larger one.
 
-Reference tables such as the product mix or the alert rules have a fixed,
-small size.  Pairing every row of a large table with every parameter row is
-done by turning the parameter rows into a literal array and exploding it in
-place -- a projection, not a join -- after checking that the table really is
-small.
+Tables such as the product mix or the alert rules have a fixed, small size.
+They are broadcast and paired with each row where it lies; the larger table
+neither moves nor goes through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PARAMETER_ROWS = 10_000
 
-
-def parameter_rows(params: DataFrame, limit: int = MAX_PARAMETER_ROWS) -> list[dict]:
-    """Fetch a parameter table to the driver, refusing one larger than ``limit`` rows."""
-    rows = params.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"parameter table has more than {limit} rows; join it instead")
-    return [r.asDict() for r in rows]
-
-
-def literal_struct_array(rows: list[dict], types: dict[str, str]) -> Column:
-    """An array<struct> literal holding ``rows`` with the given column types."""
-    structs = [
-        F.struct(*[F.lit(r[name]).cast(t).alias(name) for name, t in types.items()]) for r in rows
-    ]
-    if not structs:
-        empty = ", ".join(f"{n}: {t}" for n, t in types.items())
-        return F.array().cast(f"array<struct<{empty}>>")
-    return F.array(*structs)
-
-
-def explode_parameters(df: DataFrame, params: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Pair each row of ``df`` with each row of the small table ``params``."""
-    return df.crossJoin(params.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())))
+def pair_with_parameters(df: DataFrame, params: DataFrame) -> DataFrame:
+    """Each row of ``df`` with each row of the fixed-size table ``params``."""
+    return df.crossJoin(F.broadcast(params))

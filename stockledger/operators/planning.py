@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import label_from_parts, quarter_end, quarter_start
 from stockledger.functions.numeric import exact, idiv
-from stockledger.operators.params import explode_parameters
+from stockledger.operators.params import pair_with_parameters
 
 WEIGHT_FLOOR = 0.1
 
@@ -46,11 +46,7 @@ def split_targets(targets: DataFrame, mix: DataFrame, products: DataFrame) -> Da
     units.
     """
     lines = mix_products(mix, products)
-    paired = explode_parameters(
-        distinct_targets(targets),
-        lines,
-        {"product_id": "string", "line": "string", "share": "decimal(5,4)", "capacity_kwh": "double"},
-    )
+    paired = pair_with_parameters(distinct_targets(targets), lines.select("product_id", "line", "share", "capacity_kwh"))
     gwh = F.col("GWh") * F.col("share")
     kwh = exact(F.col("capacity_kwh"))
     units = F.when(kwh > 0, idiv(gwh * F.lit(10**6).cast("decimal(38,0)"), kwh))

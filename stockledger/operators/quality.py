@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import label_from_parts, parse_date_text
+from stockledger.functions.numeric import idiv, exact, typed_number
+from stockledger.operators.params import pair_with_parameters
 from stockledger.schemas import DECIMAL_LIMITS, TEXT_LIMITS
 
 
@@ -88,11 +90,6 @@ def overflows(value, precision: int, scale: int):
     return value.isNotNull() & (F.isnan(value) | (F.abs(F.round(value, scale)) >= F.lit(float(10 ** (precision - scale)))))
 
 
-def _number(text):
-    """Text as a double; null when it isn't written in digits."""
-    return F.when(text.rlike("[0-9]"), text.try_cast("double"))
-
-
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Values that would not fit the star schema's column types, per table, column and rule.
 
@@ -108,14 +105,14 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
         for column, limit in TEXT_LIMITS.get(name, {}).items():
             checks.append((column, "too_long", F.length(F.col(column)) > limit))
         if name == "warehouses":
-            gwh = F.trim(F.col("capacity_gwh"))
-            checks.append(("capacity_gwh", "uncastable", gwh.isNotNull() & _number(gwh).isNull()))
+            gwh = F.col("capacity_gwh")
+            checks.append(("capacity_gwh", "uncastable", gwh.isNotNull() & typed_number(gwh).isNull()))
         if name == "daily_inventory":
             checks.append(("date", "uncastable", F.col("date").isNotNull() & parse_date_text("date").isNull()))
         for column, (p, s) in DECIMAL_LIMITS.get(name, {}).items():
             value = F.col(column)
             if name == "warehouses":
-                value = _number(F.trim(value))
+                value = typed_number(value)
             checks.append((column, "overflow", overflows(value, p, s)))
         if not checks:
             continue

@@ -12,10 +12,13 @@ from stockledger.functions.calendar import (
     quarter_label_index,
 )
 from stockledger.functions.numeric import exact, idiv, round_half_up
-from stockledger.operators.params import parameter_rows
+from stockledger.operators.params import pair_with_parameters
 from stockledger.operators.planning import mix_products
 from stockledger.session import cut_lineage
 
+# Product lines that the target dimension has columns for.
+MIX_LINES = ("grid", "commercial", "home")
+
 
 def dim_warehouse(warehouses: DataFrame) -> DataFrame:
     """Site dimension: renamed, typed copy of the site reference file (all rows)."""
@@ -45,29 +48,27 @@ def dim_product(products: DataFrame) -> DataFrame:
 def dim_quarterly_targets(targets: DataFrame, mix: DataFrame, products: DataFrame) -> DataFrame:
     """Target dimension: one row per distinct region and quarter.
 
-    For every mix line ``<line>_gwh`` is ``GWh * share`` rounded half up to 2
-    places and ``<line>_units`` is ``trunc(GWh * share * 10^6 / kWh)`` from the
-    unrounded energy.  The mix is a small reference table, so its lines become
-    columns by projection rather than by a pivot shuffle.
+    For every line of :data:`MIX_LINES`, ``<line>_gwh`` is ``GWh * share``
+    rounded half up to 2 places and ``<line>_units`` is ``trunc(GWh * share *
+    10^6 / kWh)`` from the unrounded energy.  The mix is brought into one row,
+    so its lines become columns by projection rather than by a pivot shuffle.
+    A line that the mix lacks gives nulls.
     """
-    lines = parameter_rows(mix_products(mix, products).select("line", "share", "capacity_kwh"))
-    base = targets.distinct()
-    cols = [
+    lines = mix_products(mix, products)
+    of_line = lambda line, column: F.max(F.when(F.col("line") == line, F.col(column))).alias(f"_{line}_{column}")
+    shares = lines.agg(*(of_line(line, column) for line in MIX_LINES for column in ("share", "capacity_kwh")))
+    gwh = {line: F.col("GWh") * F.col(f"_{line}_share") for line in MIX_LINES}
+    kwh = {line: exact(F.col(f"_{line}_capacity_kwh")) for line in MIX_LINES}
+    micro = F.lit(10**6).cast("decimal(38,0)")
+    return pair_with_parameters(targets.distinct(), shares).select(
         "region",
         label_from_parts("quarter", "year").alias("quarter_label"),
         "quarter",
         "year",
         F.col("GWh").cast("double").alias("total_gwh"),
-    ]
-    gwh_cols, unit_cols = [], []
-    for line in lines:
-        gwh = F.col("GWh") * F.lit(line["share"]).cast("decimal(5,4)")
-        kwh = exact(F.lit(line["capacity_kwh"]))
-        gwh_cols.append(round_half_up(gwh, 2).alias(f"{line['line']}_gwh"))
-        unit_cols.append(
-            F.when(kwh > 0, idiv(gwh * F.lit(10**6).cast("decimal(38,0)"), kwh)).alias(f"{line['line']}_units")
-        )
-    return base.select(*cols, *gwh_cols, *unit_cols)
+        *(round_half_up(gwh[line], 2).alias(f"{line}_gwh") for line in MIX_LINES),
+        *(F.when(kwh[line] > 0, idiv(gwh[line] * micro, kwh[line])).alias(f"{line}_units") for line in MIX_LINES),
+    )
 
 
 def dim_date(ledger: DataFrame) -> DataFrame:

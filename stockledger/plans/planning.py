@@ -136,6 +136,8 @@ def plan_targets_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     and last date, sites) and shipped control totals per quarter and site are
     written beside it.  Returns the ledger as read back.
     """
+    for name in ("quarterly_deployments", "product_mix", "routes", "products", "warehouses", "daily_weights"):
+        read_input(spark, data_dir, name, in_order=True)
     root = f"{output_dir(spark)}/plan_targets_to_ledger"
     csv_sink(plan_ledger(spark, data_dir), f"{root}/ledger")
     written = csv_scan(spark, f"{root}/ledger", PLAN_LEDGER_SCHEMA)

@@ -152,7 +152,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         "mix_products": mix.join(products, mix["product_id"] == products["id"], "left_anti"),
         "foreign_keys": Q.check_foreign_keys(ledger, warehouses, products, targets),
         "not_null": Q.check_not_null(inputs),
-        "domains": Q.check_domains({"warehouses": warehouses, "products": products, "daily_inventory": ledger}),
+        "domains": Q.check_domains(inputs),
     }
     for name, df in checks.items():
         df.write.mode("overwrite").parquet(f"{root}/checks/{name}")

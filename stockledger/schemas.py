@@ -75,6 +75,8 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
     "warehouses": {"id": 10, "name": 100, "state": 50, "country": 50, "Product": 50, "status": 20},
     "products": {"id": 10, "name": 50, "type": 20},
     "daily_inventory": {"warehouse_id": 10, "product_id": 10, "date": 10, "quarter": 10},
+    "quarterly_deployments": {"quarter": 5},
+    "product_mix": {"product_id": 10},
 }
 DECIMAL_LIMITS: dict[str, dict[str, tuple[int, int]]] = {
     "warehouses": {"capacity_gwh": (10, 2)},

@@ -29,6 +29,19 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def new_version() -> str:
+    """Name of a version folder that no other job uses."""
+    return dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def commit_version(spark: SparkSession, location: str, version: str, tables: list[str], batch_id: int | None = None) -> None:
+    """Make a version whose files are complete the one that readers see."""
+    entry = spark.createDataFrame(
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tables, batch_id)], _MANIFEST_SCHEMA
+    )
+    entry.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{MANIFEST}")
+
+
 def publish_tables(
     tables: dict[str, DataFrame],
     location: str,
@@ -46,7 +59,7 @@ def publish_tables(
     if not tables:
         raise ValueError("nothing to publish")
     spark = next(iter(tables.values())).sparkSession
-    version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    version = new_version()
     root = location.rstrip("/")
     for name, df in tables.items():
         out = df
@@ -56,11 +69,7 @@ def publish_tables(
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{version}/{name}")
-    entry = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables), batch_id)],
-        _MANIFEST_SCHEMA,
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    commit_version(spark, root, version, sorted(tables), batch_id)
     return version
 
 

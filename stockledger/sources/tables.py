@@ -28,10 +28,17 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataF
     return df.select([column(f) for f in schema.fields])
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``data_dir`` under its declared schema."""
+def read_input(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+    """Read input table ``name`` from ``data_dir`` under its declared schema.
+
+    With ``in_order``, a table whose declared columns come in another order is
+    rejected as well.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return conform(spark.read.parquet(path), INPUTS[name], path)
+    table, columns = spark.read.parquet(path), INPUTS[name].names
+    if in_order and (found := [c for c in table.columns if c in columns]) != columns:
+        raise ValueError(f"{path}: expected columns {columns}; found {found}")
+    return conform(table, INPUTS[name], path)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -38,7 +38,7 @@ def _scenario(spark):
         "region string, quarter string, year int, GWh decimal(10,2)",
     )
     mix = spark.createDataFrame(
-        [("PRD-01", "megapack", Decimal("0.9000")), ("PRD-03", "powerwall", Decimal("0.1000"))],
+        [("PRD-01", "grid", Decimal("0.9000")), ("PRD-03", "home", Decimal("0.1000"))],
         "product_id string, line string, share decimal(5,4)",
     )
     products = spark.createDataFrame(
