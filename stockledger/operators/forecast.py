@@ -17,11 +17,12 @@ shares apply.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.calendar import PERIOD_END, quarter_index, quarter_label
+from stockledger.functions.calendar import PERIOD_END, PERIOD_START, quarter_index, quarter_label
 from stockledger.functions.numeric import idiv
 
 SERIES = ["warehouse_id", "product_id"]
@@ -97,6 +98,66 @@ def shipment_forecast(flows: DataFrame, history_end: dt.date = PERIOD_END) -> Da
     )
 
 
+def quarterly_outlook(flows: DataFrame, start: dt.date = PERIOD_START) -> DataFrame:
+    """Per series and quarter: units shipped, and the forecast made at the quarter's end.
+
+    ``flows`` are zero-filled daily flows.  ``next_units`` is what the method
+    of :func:`shipment_forecast` expects for the following quarter, from this
+    quarter and the ones before it only.  The trend and the weekday profile
+    need nothing but running sums over a series' quarters, so the forecasts of
+    all quarters come from one pass.  Other columns: ``x``, the quarter's number
+    from ``start``, and ``next_days``.
+    """
+    day, shipped = F.weekday("date"), F.col("units_shipped")
+    quarters = flows.groupBy(*SERIES, quarter_label("date").alias("quarter_label"), quarter_index("date").alias("_index")).agg(
+        F.sum(shipped).alias("units"),
+        F.count(F.lit(1)).alias("_days"),
+        *(F.sum(F.when(day == k, shipped).otherwise(0)).alias(f"_s{k}") for k in range(7)),
+        *(F.count_if(day == k).alias(f"_n{k}") for k in range(7)),
+    )
+    x = F.col("_index") - (start.year * 4 + (start.month - 1) // 3 + 1)
+    quarters = quarters.withColumn("x", x.cast("double")).withColumn("_y", F.col("units") / F.col("_days"))
+    so_far = Window.partitionBy(*SERIES).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda value: F.sum(value).over(so_far)
+    n, sx, sy = F.count(F.lit(1)).over(so_far).cast("double"), total("x"), total("_y")
+    sxx, sxy = total(F.col("x") * F.col("x")), total(F.col("x") * F.col("_y"))
+    spread = n * sxx - sx * sx
+    slope = F.when(spread != 0, (n * sxy - sx * sy) / spread).otherwise(0.0)
+    level = F.greatest((sy + slope * (n * (F.col("x") + 1) - sx)) / n, F.lit(0.0))
+    first = F.make_date(F.floor(F.col("_index") / 4).cast("int"), (F.col("_index") % 4 * 3 + 1).cast("int"), F.lit(1))
+    days = F.date_diff(F.add_months(first, 3), first)
+    overall = total("units") / total("_days")
+
+    def weight(k: int) -> Column:
+        """Days of one weekday in the next quarter, times that weekday's share of the mean."""
+        count = F.floor((days - 1 - F.pmod(F.lit(k) - F.weekday(first), F.lit(7))) / 7) + 1
+        mean = F.when(total(f"_n{k}") > 0, total(f"_s{k}") / total(f"_n{k}"))
+        return count * F.coalesce(F.when(overall > 0, mean / overall), F.lit(1.0))
+
+    expected = level * reduce(lambda a, b: a + b, map(weight, range(7)))
+    return quarters.select(*SERIES, "quarter_label", "x", F.col("units").cast("long").alias("units"), days.alias("next_days"), expected.alias("next_units"))
+
+
+def forecast_backtest(flows: DataFrame) -> DataFrame:
+    """Each quarter's shipments against the forecast made when it began, from the second quarter on."""
+    before = Window.partitionBy(*SERIES).orderBy("x")
+    seen = quarterly_outlook(flows).select(
+        *SERIES, "quarter_label", F.col("units").alias("actual_units"),
+        F.lag("units").over(before).alias("previous_units"), F.lag("next_units").over(before).alias("forecast_units"),
+    )
+    return seen.where("previous_units is not null").withColumn("forecast_error", F.col("forecast_units") - F.col("actual_units"))
+
+
+def quarter_end_cover(ledger: DataFrame) -> DataFrame:
+    """Days that the stock at each quarter's end lasts at the next quarter's forecast shipments."""
+    closing = ledger.groupBy(*SERIES, F.col("quarter").alias("quarter_label")).agg(F.max_by("closing_stock", "date").alias("closing_stock"))
+    daily = F.col("next_units") / F.col("next_days")
+    return quarterly_outlook(ledger).join(closing, [*SERIES, "quarter_label"]).select(
+        *SERIES, "quarter_label", F.col("closing_stock").cast("long").alias("closing_stock"), daily.alias("forecast_daily"),
+        F.when(daily > 0, F.col("closing_stock") / daily).alias("cover_days"),
+    )
+
+
 def demand_driven_replan(
     units: DataFrame, routes: DataFrame, forecast: DataFrame, stock: DataFrame
 ) -> DataFrame:

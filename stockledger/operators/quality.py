@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import label_from_parts, parse_date_text
-from stockledger.functions.numeric import idiv, exact, typed_number
+from stockledger.functions.numeric import exact, typed_number
 from stockledger.operators.params import pair_with_parameters
 from stockledger.schemas import DECIMAL_LIMITS, TEXT_LIMITS
 
@@ -137,6 +137,72 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _repeats(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows beyond the first of each key without nulls."""
+    rows = df.dropna(subset=key).groupBy(*key).agg((F.count(F.lit(1)) - 1).alias("_more"))
+    return rows.agg(F.coalesce(F.sum("_more"), F.lit(0)).alias("repeated_key"))
+
+
+def _has_null(df: DataFrame) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
+
+
+def check_planning_inputs(
+    targets: DataFrame, mix: DataFrame, routes: DataFrame, products: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """Offending rows per planning table and rule, zeros included.
+
+    Beside keys, nulls and references, the rules ask whether a plan can come
+    out whole: shares that add up to exactly 1, unit counts that fit their
+    column, and an open route for every product of a region with a target.
+    A null breaks only the rule ``missing_value``.
+    """
+    known = products.select(F.col("id").alias("product_id")).distinct()
+    sites = warehouses.select(F.col("id").alias("warehouse_id")).distinct()
+    # The mix has a fixed size: all of it fits one row.
+    energy = F.struct(F.col("share").alias("share"), exact("capacity_kwh").alias("kwh"))
+    mixed = mix.join(products.select(F.col("id").alias("product_id"), F.col("capacity_kWh").alias("capacity_kwh")), "product_id", "left")
+    whole_mix = mixed.agg(F.collect_list(energy).alias("_lines"), F.count_distinct("product_id").alias("_products"))
+    opened = (
+        routes.join(mix.select("product_id"), "product_id", "left_semi").where("active_from_year is not null")
+        .groupBy("region", "product_id").agg(F.min("active_from_year").alias("_year"))
+        .groupBy("region").agg(F.count(F.lit(1)).alias("_open"), F.max("_year").alias("_year"))
+    )
+    micro = F.col("GWh") * F.lit(10**6).cast("decimal(8,0)")
+    too_many = F.exists("_lines", lambda line: (line["kwh"] > 0) & (micro * line["share"] >= line["kwh"] * F.lit(2**31).cast("decimal(10,0)")))
+    closed = F.coalesce((F.col("_open") < F.col("_products")) | (F.col("_year") > F.col("year")), F.col("_products") > 0)
+    asks = (F.col("GWh") > 0) & F.col("region").isNotNull() & F.col("year").isNotNull()
+    of_targets = pair_with_parameters(targets.withColumn("_null", _has_null(targets)), whole_mix).join(opened, "region", "left").agg(
+        F.count_if("_null").alias("missing_value"),
+        F.count_if(~F.col("quarter").isin("Q1", "Q2", "Q3", "Q4")).alias("bad_quarter"),
+        F.count_if(too_many).alias("too_many_units"),
+        F.count_if(asks & closed).alias("no_open_route"),
+    )
+    rows = F.count(F.lit(1))
+    of_mix = mix.withColumn("_null", _has_null(mix)).agg(
+        F.count_if("_null").alias("missing_value"), F.when(F.sum("share") != 1, rows).otherwise(0).alias("bad_shares")
+    )
+    split = routes.dropna(subset=["region", "product_id"]).groupBy("region", "product_id").agg(rows.alias("_rows"), F.sum("share").alias("_share"))
+    unknown = lambda df, members, column, rule: df.dropna(subset=[column]).join(members, column, "left_anti").agg(rows.alias(rule))
+    counts = [
+        ("warehouses", _repeats(warehouses, ["id"])),
+        ("products", _repeats(products, ["id"])),
+        ("quarterly_deployments", _repeats(targets, ["region", "quarter", "year"])),
+        ("quarterly_deployments", of_targets),
+        ("product_mix", _repeats(mix, ["product_id"])),
+        ("product_mix", of_mix),
+        ("product_mix", unknown(mix, known, "product_id", "unknown_product")),
+        ("routes", unknown(routes, known, "product_id", "unknown_product")),
+        ("routes", unknown(routes, sites, "warehouse_id", "unknown_site")),
+        ("routes", split.where("_share <> 1").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("bad_shares"))),
+    ]
+    parts = [
+        df.select(F.inline(F.array(*(F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("rule"), F.col(c).cast("long").alias("n_rows")) for c in df.columns))))
+        for name, df in counts
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each table, repeats included."""
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n, df in tables.items()]

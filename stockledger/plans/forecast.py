@@ -21,6 +21,16 @@ def shipment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.shipment_forecast(A.movement_flows(*_movement_inputs(spark, data_dir)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments of every past quarter against the forecast from earlier history only."""
+    return FC.forecast_backtest(A.movement_flows(*_movement_inputs(spark, data_dir)))
+
+
+def quarter_end_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of cover at each quarter's end: closing stock over the next quarter's forecast."""
+    return FC.quarter_end_cover(A.movement_ledger(*_movement_inputs(spark, data_dir)))
+
+
 def planning_units(targets: DataFrame, mix: DataFrame, products: DataFrame, quarter: str, year: int) -> DataFrame:
     """Units per region and mix product for the planning quarter.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from stockledger.operators import analytics as A
 from stockledger.operators import ledger as L
 from stockledger.operators import movements as M
 from stockledger.operators import planning as P
+from stockledger.operators.restatement import restate
+from stockledger.session import new_run_dir, output_dir
 from stockledger.sources.tables import read_input
-from stockledger.session import output_dir
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -270,3 +273,16 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("safety_stock").alias("safety_stock"),
         F.first("opening_stock").alias("opening_stock"),
     )
+
+
+def restate_ledger(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Quarters of the ledger that movements recorded from ``as_of`` on have changed.
+
+    A ledger is stored from the rows recorded before, and the others are then
+    applied to it.  See :func:`stockledger.operators.restatement.restate`.
+    """
+    log, sites, kinds = _inputs(spark, data_dir)
+    location = new_run_dir(spark, "restated_ledger")
+    earlier = F.col("recorded_at") < F.lit(as_of).cast("timestamp_ntz")
+    restate(spark, location, log.where(earlier), sites, kinds)
+    return restate(spark, location, log.where(~earlier), sites, kinds)

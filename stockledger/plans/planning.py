@@ -147,6 +147,12 @@ def plan_targets_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def check_planning_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the planning inputs that break a constraint or contradict another table, per rule."""
+    names = ("quarterly_deployments", "product_mix", "routes", "products", "warehouses")
+    return Q.check_planning_inputs(*(read_input(spark, data_dir, n) for n in names))
+
+
 def dim_quarterly_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target dimension: label, total energy, and energy and units per product line."""
     targets, mix, products = (read_input(spark, data_dir, n) for n in ("quarterly_deployments", "product_mix", "products"))
