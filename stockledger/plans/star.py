@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import parse_date_text
 from stockledger.operators import quality as Q
 from stockledger.operators import star as S
 from stockledger.schemas import INPUTS
-from stockledger.session import output_dir
-from stockledger.sources.store import publish_tables, read_published
+from stockledger.session import cut_lineage, new_run_dir, output_dir
+from stockledger.sources.parts import part_names, publish_parts, read_parts
+from stockledger.sources.store import current_version, publish_tables, read_published
 from stockledger.sources.tables import read_input
 
 MEASURES = ["units_received", "units_produced", "units_shipped", "closing_stock", "reorder_flag",
             "capacity_utilization_pct"]
+STAR_TABLES = ("dim_warehouse", "dim_product", "dim_date", "dim_quarterly_targets", "fact_daily_inventory")
+STAR_ORDER = {"fact_daily_inventory": ["warehouse_id", "product_id", "date_key"]}
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -82,11 +87,13 @@ def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.load_verification(*_read(spark, data_dir, "daily_inventory", "warehouses"))
 
 
-def split_fact_rows(ledger: DataFrame, warehouses: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_fact_rows(
+    ledger: DataFrame, warehouses: DataFrame, products: DataFrame, required: list[str] = MEASURES
+) -> tuple[DataFrame, DataFrame]:
     """Split ledger rows into loadable rows and quarantined rows (with ``reason``).
 
     A row loads when its date parses as ``yyyy-MM-dd``, its site and product
-    exist by exact text, none of the six measures is null and its utilization
+    exist by exact text, no ``required`` measure is null and its utilization
     fits ``decimal(6,2)``.  Repeated rows load as they come.
     """
     sites = warehouses.select(F.col("id").alias("_site")).distinct()
@@ -95,7 +102,7 @@ def split_fact_rows(ledger: DataFrame, warehouses: DataFrame, products: DataFram
         kinds, F.col("product_id") == F.col("_product"), "left"
     )
     null_measure = F.lit(False)
-    for m in MEASURES:
+    for m in required:
         null_measure = null_measure | F.col(m).isNull()
     reason = (
         F.when(parse_date_text("date").isNull(), "bad_date")
@@ -111,10 +118,15 @@ def split_fact_rows(ledger: DataFrame, warehouses: DataFrame, products: DataFram
 
 
 def build_star(
-    ledger: DataFrame, warehouses: DataFrame, products: DataFrame, targets: DataFrame, mix: DataFrame
+    ledger: DataFrame,
+    warehouses: DataFrame,
+    products: DataFrame,
+    targets: DataFrame,
+    mix: DataFrame,
+    required: list[str] = MEASURES,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The five star tables and the quarantined ledger rows."""
-    good, bad = split_fact_rows(ledger, warehouses, products)
+    good, bad = split_fact_rows(ledger, warehouses, products, required)
     fact = S.fact_daily_inventory(good)
     fact = S.surrogate_key(fact, S.fact_load_order(fact))
     tables = {
@@ -188,6 +200,89 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _quarter_part(quarter: Column) -> Column:
+    """Part that holds a quarter's rows, such as ``Q1_2026``."""
+    return F.regexp_replace(F.coalesce(quarter, F.lit("none")), "[^A-Za-z0-9]", "_")
+
+
+def publish_star_by_quarter(
+    spark: SparkSession, location: str, ledger: DataFrame, warehouses: DataFrame, products: DataFrame, targets: DataFrame, mix: DataFrame
+) -> str:
+    """Publish a star schema, and its quarantine, whose quarters can be replaced one by one."""
+    tables, quarantine = build_star(ledger, warehouses, products, targets, mix)
+    parts = {"fact_daily_inventory": _quarter_part(F.col("quarter_label")), "quarantine": _quarter_part(F.col("quarter"))}
+    split = {name: df.withColumn("part", parts.get(name, F.lit("all"))) for name, df in (tables | {"quarantine": quarantine}).items()}
+    return publish_parts(spark, location, {name: (df, part_names(df)) for name, df in split.items()}, sort=STAR_ORDER)
+
+
+def deliver_quarter(
+    spark: SparkSession, location: str, quarter: str, delivered: DataFrame, warehouses: DataFrame, products: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """Put one quarter's ledger rows into a published star schema.
+
+    Violations among the delivered rows are written below ``location`` and
+    counted on the console first.  The quarter's rows replace those of an
+    earlier delivery; new fact rows are numbered on from the largest id, and
+    only dates that are missing are added.  Files of other quarters are shared
+    with the version before.  A delivery that was loaded already changes
+    nothing.  Returns the rows of every table before, added and after.
+    """
+    part = spark.range(1).select(_quarter_part(F.lit(quarter)).alias("part")).first().part
+    checks = {
+        "primary_key": Q.check_primary_key(delivered, ["date", "warehouse_id", "product_id"]),
+        "foreign_keys": Q.check_foreign_keys(delivered, warehouses, products, targets),
+        "not_null": Q.check_not_null({"daily_inventory": delivered}).where("n_rows > 0"),
+        "domains": Q.check_domains({"daily_inventory": delivered}),
+    }
+    for name, df in checks.items():
+        path = f"{location}/checks/{part}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        print(f"{quarter}: {spark.read.schema(df.schema).parquet(path).count()} violations of {name}")
+
+    before = current_version(spark, location)
+    good, bad = split_fact_rows(delivered, warehouses, products)
+    fact = cut_lineage(S.fact_daily_inventory(good))
+    held, rejected = (read_parts(spark, location, name, [part]) for name in ("fact_daily_inventory", "quarantine"))
+    is_quarter = F.col("quarter_label") == quarter
+    known = held.where(is_quarter).drop("id")
+    was_bad = rejected.where(F.col("quarter") == quarter)
+    bad = cut_lineage(bad)
+    equal = lambda a, b: a.exceptAll(b.select(a.columns)).isEmpty() and b.select(a.columns).exceptAll(a).isEmpty()
+    if not (equal(fact, known) and equal(bad, was_bad)):
+        last = read_parts(spark, location, "fact_daily_inventory").agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+        numbered = S.surrogate_key(fact, S.fact_load_order(fact)).crossJoin(F.broadcast(last))
+        facts = held.where(~is_quarter).unionByName(numbered.withColumn("id", F.col("id") + F.col("_last")).drop("_last"))
+        dates = read_parts(spark, location, "dim_date")
+        new_dates = S.dim_date(good).join(dates, "date_key", "left_anti").select(dates.columns)
+        changes = {
+            "fact_daily_inventory": facts,
+            "dim_date": read_parts(spark, location, "dim_date", [part]).unionByName(new_dates),
+            "quarantine": rejected.where(F.col("quarter") != quarter).unionByName(bad),
+        }
+        publish_parts(spark, location, {name: (df.withColumn("part", F.lit(part)), [part]) for name, df in changes.items()}, sort=STAR_ORDER)
+
+    after = current_version(spark, location)
+    size = lambda name, version, alias: read_parts(spark, location, name, version=version).agg(F.count(F.lit(1)).alias(alias))
+    counts = [
+        size(name, before, "rows_before").crossJoin(size(name, after, "rows_after")).select(
+            F.lit(name).alias("table_name"), "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_after"
+        )
+        for name in (*STAR_TABLES, "quarantine")
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def add_quarter_to_star(spark: SparkSession, data_dir: str, quarter: str = "Q1 2026") -> DataFrame:
+    """Load one quarter of the exported ledger into a star schema that holds all the others."""
+    ledger, warehouses, products, targets, mix = _read(
+        spark, data_dir, "daily_inventory", "warehouses", "products", "quarterly_deployments", "product_mix"
+    )
+    location = new_run_dir(spark, "star_by_quarter")
+    is_new = F.col("quarter").eqNullSafe(quarter)
+    publish_star_by_quarter(spark, location, ledger.where(~is_new), warehouses, products, targets, mix)
+    return deliver_quarter(spark, location, quarter, ledger.where(is_new), warehouses, products, targets)
+
+
 def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site dimension: every site row, renamed and typed for the star schema."""
     return S.dim_warehouse(read_input(spark, data_dir, "warehouses"))
