@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.llm.hot_keys import broadcast_small
 from stockledger.llm.ngram_model import each_text
 from stockledger.llm.textbatch import BASE, BYTE_KEYS, INVERSE, mix
 from stockledger.session import checkpoint_dir
@@ -251,8 +250,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 )
 
     contexts = (
-        rows.select("doc", "text")
-        .join(broadcast_small(shared, F.size("at") * 48 + 40), "doc")
+        # With the same columns as at the end, so that texts are shuffled once for both joins.
+        rows.join(shared, "doc")
         .mapInArrow(surround, "anchor long, part int, split boolean, doc long, places array<int>, before int, context binary")
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part", "doc")
@@ -317,18 +316,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ["doc", "start", "stop", "span_hash"],
         )
 
-    compared = contexts.mapInArrow(compare, "doc long, start int, stop int, span_hash long").checkpoint()
-    by_hash = Window.partitionBy("span_hash").orderBy("doc", "start")
-    open_spans = compared.where("span_hash is not null").distinct()
-    other = F.coalesce(F.lag("doc").over(by_hash), F.lead("doc").over(by_hash))
-    resolved = open_spans.withColumn("other", other).where("other is not null")
+    compared = contexts.mapInArrow(compare, "doc long, start int, stop int, span_hash long").distinct()
+    # Spans of split anchors still need a partner; the others stand alone.
+    partners = Window.partitionBy(F.coalesce("span_hash", F.xxhash64("doc", "start", "stop"))).orderBy("span_hash", "doc", "start")
+    other = F.coalesce(F.lag("span_hash").over(partners), F.lead("span_hash").over(partners))
     spans = (
-        compared.where("span_hash is null")
-        .select("doc", "start", "stop")
-        .unionByName(resolved.select("doc", "start", "stop"))
+        compared.withColumn("other", other)
+        .where("span_hash is null or span_hash = other")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-        .checkpoint()
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,4 +348,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             )
 
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<int>>"
-    return rows.join(broadcast_small(spans, F.size("found") * 32 + 40), "doc", "left").select("doc_id", "text", "found").mapInArrow(cut, schema)
+    return rows.join(spans, "doc", "left").select("doc_id", "text", "found").mapInArrow(cut, schema)

@@ -21,7 +21,6 @@ from stockledger.session import checkpoint_dir
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # The largest set of a size band over the smallest.
 BAND_GROWTH = 1.25
-SKETCH_WORDS = 8
 BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -114,23 +113,33 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
-    """Parities of the number of tokens at each of 512 places.
+    """Parities of the number of tokens at each of at least as many places as there are tokens.
 
     Every token in which two sets differ changes one bit, so sets differ in at
-    least as many tokens as their sketches do in bits.
+    least as many tokens as their sketches do in bits.  The number of places is
+    a power of two; combining a sketch's halves gives the one of half the size.
     """
-    odd = np.bincount((mix(tokens ^ BAND_KEY) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    places = 1 << max(9, (max(len(tokens), 1) - 1).bit_length())
+    odd = np.bincount((mix(tokens ^ BAND_KEY) & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def may_reach(a: str, b: str, percent: int) -> Column:
     """Whether two sets' sizes and sketches leave room for the similarity."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    bits = sum(
-        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
-    )
+    sketches = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    words = F.least(*map(F.size, sketches))
+    differ = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(bits: Column) -> Column:
+        halves = F.zip_with(F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), differ)
+        return F.when(F.size(bits) > words, halves).otherwise(bits)
+
+    apart = F.zip_with(*map(folded, sketches), lambda x, y: F.bit_count(differ(x, y)))
+    bits = F.aggregate(apart, F.lit(0), lambda total, n: total + n)
+    # Sets of sizes this close have sketches of equal size, or one of twice the other.
     close = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
-    return close & (bits * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+    return close & F.when(close, bits * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
 
 
 def linked_sets(
@@ -163,13 +172,14 @@ def linked_sets(
         for batch in batches:
             sets = [shingle_set(t, width, hashed) for t in each_text(batch.column("text"))]
             keys = [[int(x.sum()), int(mix(x ^ BAND_KEY).sum())] for x in sets]
-            sketches = np.concatenate([*(sketch(x) for x in sets), np.zeros(0, np.int64)])
+            sketches = [sketch(x) for x in sets]
+            ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     *(pa.array(np.array([k[i] for k in keys], np.uint64).view(np.int64)) for i in (0, 1)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)]))),
                 ],
                 ["doc_id", "n_shingles", "key_1", "key_2", "sketch"],
             )
