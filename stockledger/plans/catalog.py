@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stockledger.plans import forecast, io, movements, planning, reports, star, streams
 
 _NAMES = {
-    planning: ["split_targets", "allocate_to_sites", "plan_to_daily", "plan_targets_to_ledger", "dim_quarterly_targets"],
+    planning: ["split_targets", "allocate_to_sites", "plan_to_daily", "plan_targets_to_ledger", "dim_quarterly_targets", "check_planning_inputs"],
     star: [
         "load_star_schema", "dim_warehouse", "dim_product", "dim_date", "fact_daily_inventory", "calendar_sort_keys",
         "surrogate_key", "check_primary_key", "check_foreign_keys", "check_not_null", "check_domains",
-        "table_row_counts", "ledger_profile", "shipped_control_totals", "load_verification",
+        "table_row_counts", "ledger_profile", "shipped_control_totals", "load_verification", "add_quarter_to_star",
     ],
     reports: [
         "target_attainment", "monthly_shipments", "utilization_summary", "reorder_frequency", "production_gap", "receipts_vs_production",
@@ -26,11 +26,11 @@ _NAMES = {
         "rolling_safety_stock_alerts", "inventory_turnover", "quarter_end_inventory_value", "minimum_opening_stock",
         "safety_days_search", "alert_rule_comparison", "unusual_shipment_days", "approx_shipment_quantiles",
         "weekday_profile", "product_mix_drift", "approx_distinct_documents", "plan_vs_actual_shipments",
-        "storage_capacity", "days_of_cover",
+        "storage_capacity", "days_of_cover", "restate_ledger",
     ],
     io: ["ledger_csv_round_trip", "upsert_current_movements", "refresh_reports"],
     streams: ["stream_daily_flows", "stream_reorder_alerts", "stream_hourly_site_shipments"],
-    forecast: ["shipment_forecast", "demand_driven_replan"],
+    forecast: ["shipment_forecast", "demand_driven_replan", "forecast_backtest", "quarter_end_cover"],
 }
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
