@@ -149,10 +149,10 @@ def storage_capacity(
     are set to that many, which no stock comes near.  The decimals are scaled
     to integers once per site (micro-GWh) and product (micro-kWh).
     """
-    gwh = F.trim(F.col("capacity_gwh")).try_cast("decimal(38,6)")
+    gwh = F.trim(F.col("capacity_gwh")).try_cast("decimal(26,6)")
     sites = warehouses.select(
         F.col("id").alias("warehouse_id"),
-        (gwh * F.lit(10**6)).try_cast("decimal(32,0)").alias("_gwh_u"),
+        (gwh * F.lit(10**6)).cast("decimal(32,0)").alias("_gwh_u"),
         typed_number(F.col("capacity_gwh")).alias("_gwh"),
     )
     kinds = products.select(
