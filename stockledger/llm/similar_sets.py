@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,7 +49,6 @@ def band_starts(limit: int) -> tuple[int, ...]:
     return tuple(starts)
 
 
-@lru_cache(maxsize=None)
 def allocation(largest: int, percent: int) -> tuple[int, int, int]:
     """Segments for a band, groups in each (0: single tokens), and spare segments.
 
@@ -76,7 +75,7 @@ def allocation(largest: int, percent: int) -> tuple[int, int, int]:
     return min(choices)[1:]
 
 
-def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
+def signatures(tokens: np.ndarray, percent: int, allocate: Callable[[int, int], tuple[int, int, int]] = allocation) -> np.ndarray:
     """Keys of which two sets that reach the similarity share at least one."""
     size, found = len(tokens), []
     if size == 0:
@@ -85,7 +84,7 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     band = int(np.searchsorted(starts, size, side="right")) - 1
     place, values = tokens >> np.uint64(20), mix(tokens ^ np.uint64(0xA0761D6478BD642F))
     while starts[band] * percent <= size * 100:  # the next band holds larger partners
-        segments, groups, spare = allocation(starts[band + 1] - 1, percent)
+        segments, groups, spare = allocate(starts[band + 1] - 1, percent)
         cells = segments * max(groups, 1)
         cell = (place % np.uint64(cells)).astype(np.uint16 if cells < 1 << 16 else np.int64)
         order = np.argsort(cell, kind="stable")
@@ -192,10 +191,10 @@ def linked_sets(
     )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = SpanHasher()
+        hashed, allocate = SpanHasher(), lru_cache(maxsize=None)(allocation)
         for batch in batches:
             for rep, text in zip(batch.column("doc_id"), each_text(batch.column("text")), strict=True):
-                found = signatures(shingle_set(text, width, hashed), percent).view(np.int64)
+                found = signatures(shingle_set(text, width, hashed), percent, allocate).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.repeat(rep, len(found)), pa.array(found)], ["rep", "signature"])
 
     # One text of each class is signed.  Where few texts are left out, all others stay where they are.
