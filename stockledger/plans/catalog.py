@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.plans import forecast, io, movements, planning, reports, star, streams
+from stockledger.plans import cycle, forecast, io, movements, planning, positions, reports, star, streams
 
 _NAMES = {
     planning: ["split_targets", "allocate_to_sites", "plan_to_daily", "plan_targets_to_ledger", "dim_quarterly_targets", "check_planning_inputs"],
@@ -30,6 +30,10 @@ _NAMES = {
     ],
     io: ["ledger_csv_round_trip", "upsert_current_movements", "refresh_reports"],
     streams: ["stream_daily_flows", "stream_reorder_alerts", "stream_hourly_site_shipments"],
+    cycle: ["run_planning_cycle", "run_nightly_update"],
+    positions: [
+        "daily_operations_board", "stock_age", "production_stop_cover", "plan_stock_transfers", "weekday_plan_weights", "route_share_drift",
+    ],
     forecast: ["shipment_forecast", "demand_driven_replan", "forecast_backtest", "quarter_end_cover"],
 }
 

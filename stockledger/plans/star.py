@@ -200,7 +200,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _quarter_part(quarter: Column) -> Column:
+def quarter_part(quarter: Column) -> Column:
     """Part that holds a quarter's rows, such as ``Q1_2026``."""
     return F.regexp_replace(F.coalesce(quarter, F.lit("none")), "[^A-Za-z0-9]", "_")
 
@@ -210,7 +210,7 @@ def publish_star_by_quarter(
 ) -> str:
     """Publish a star schema, and its quarantine, whose quarters can be replaced one by one."""
     tables, quarantine = build_star(ledger, warehouses, products, targets, mix)
-    parts = {"fact_daily_inventory": _quarter_part(F.col("quarter_label")), "quarantine": _quarter_part(F.col("quarter"))}
+    parts = {"fact_daily_inventory": quarter_part(F.col("quarter_label")), "quarantine": quarter_part(F.col("quarter"))}
     split = {name: df.withColumn("part", parts.get(name, F.lit("all"))) for name, df in (tables | {"quarantine": quarantine}).items()}
     return publish_parts(spark, location, {name: (df, part_names(df)) for name, df in split.items()}, sort=STAR_ORDER)
 
@@ -227,7 +227,7 @@ def deliver_quarter(
     with the version before.  A delivery that was loaded already changes
     nothing.  Returns the rows of every table before, added and after.
     """
-    part = spark.range(1).select(_quarter_part(F.lit(quarter)).alias("part")).first().part
+    part = spark.range(1).select(quarter_part(F.lit(quarter)).alias("part")).first().part
     checks = {
         "primary_key": Q.check_primary_key(delivered, ["date", "warehouse_id", "product_id"]),
         "foreign_keys": Q.check_foreign_keys(delivered, warehouses, products, targets),
