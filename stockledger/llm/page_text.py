@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.llm.wrappers import SLOT, Parts, fixed_texts
 from stockledger.session import checkpoint_dir
 
-# Least pages of a host that a fixed text stands on.
-FIXED_PAGES = 4
 # Host patterns of at most this many fixed texts (8 bytes each) go to every task.
 BROADCAST_TEXTS = 2_000_000
 
@@ -50,82 +49,117 @@ SHAPE_WORD = (
     r"container|form|group|icons|inline|items?|links?|list|overlay|panel|posts?|articles|section|slot|thread|unit|wrap|wrapper|\d+)"
 )
 ASIDE_NAME = re.compile(rf"(?:{SHAPE_WORD}[_-]+)*{ASIDE_WORD}(?:[_-]+(?:{ASIDE_WORD}|{SHAPE_WORD}))*", re.IGNORECASE)
+# Marks of names met before.  A plain dict, which travels to executors that lack this package.
+KNOWN_NAMES: dict[str, tuple[bool, bool, bool]] = {}
 HEADER_NAME = re.compile(r"(?:site|page|main|global)?[_-]?header|topbar", re.IGNORECASE)
 
 
+# Containers that structure an article or the whole page; their texts belong to the place around them.
+FLOW_TAGS = frozenset("address blockquote body center details dl figure html ol section table ul".split())
+
+
 @dataclass(slots=True, eq=False)
 class Container:
     """An open or closed container of a page.
 
     ``aside`` marks a part beside the article.  ``layout`` says that the mark
     may only describe the layout, as on a form or a container with other names.
+    ``place`` is a key of the containers around its texts; an article's texts
+    have the place that holds the article.
     """
 
     tag: str
     outer: Container | None
-    path: tuple[str, ...] = ()
+    place: int = 1
     in_article: bool = False
+    in_main: bool = False
     aside: bool = False
     layout: bool = False
+    hidden: bool = False
+    size: int = 0
+    main_size: int = 0
+
+    def claim(self) -> int:
+        """Length of the text that speaks against this container's mark."""
+        return self.size if self.layout else 0 if self.in_main else self.main_size
 
-    def chain(self) -> Iterator[Container]:
-        """This container and all around it."""
-        node: Container | None = self
-        while node:
-            yield node
-            node = node.outer
+
+def key_of(text: str, place: int = 0) -> int:
+    """64-bit key of a text at its place in a page."""
+    data = place.to_bytes(8, "little", signed=True) + text.encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-@lru_cache(10_000)
 def name_marks(names: str) -> tuple[bool, bool, bool]:
     """Whether names mark an aside, whether others stand beside them, and whether they mark a page header."""
-    marks = [bool(ASIDE_NAME.fullmatch(name)) for name in names.split()]
-    return any(marks), not all(marks), any(HEADER_NAME.fullmatch(name) for name in names.split())
+    if names not in KNOWN_NAMES:
+        if len(KNOWN_NAMES) >= 10_000:
+            KNOWN_NAMES.clear()
+        marks = [bool(ASIDE_NAME.fullmatch(name)) for name in names.split()]
+        KNOWN_NAMES[names] = any(marks), not all(marks), any(HEADER_NAME.fullmatch(name) for name in names.split())
+    return KNOWN_NAMES[names]
 
 
 def open_container(tag: str, attributes: str, outer: Container) -> Container:
     """The container that a tag opens, with what its tag and names say of it."""
     names = " ".join(m[2].strip("\"'") for m in NAMED.finditer(attributes)) if attributes else ""
     is_article = tag in ("article", "main")
-    node = Container(tag, outer, (*outer.path, f"{tag}.{names}" if names else tag), outer.in_article or is_article)
+    in_article = outer.in_article or tag == "article"
+    place = outer.place if in_article or tag in FLOW_TAGS else key_of(f"{tag}.{re.sub('[0-9]+', '', names)}", outer.place)
+    node = Container(tag, outer, place, in_article, outer.in_main or is_article)
     marked, others, header = name_marks(names)
-    by_name = marked and tag not in ("body", "html") and (outer.in_article or not is_article)
-    on_top = not node.in_article and (tag == "header" or header)
+    by_name = marked and tag not in ("body", "html") and (outer.in_main or not is_article)
+    on_top = not node.in_main and (tag == "header" or header)
     node.aside = by_name or on_top or tag in ASIDE_TAGS
     node.layout = tag == "form" or others and tag not in ASIDE_TAGS
     return node
 
 
-def beside_article(blocks: list[tuple[Container, str]]) -> list[bool]:
-    """For every block, whether it lies in an aside.
+def hide_asides(containers: list[Container], blocks: list[tuple[Container, str]]) -> None:
+    """Mark every container that lies in an aside as hidden; ``containers`` has outer ones first.
 
     A container isn't an aside after all when it holds an article element or
     has a mark that may be layout, no article element stands elsewhere, and it
     has more text than all that is left outside the asides.
     """
+    for node, text in blocks:
+        node.size += len(text)
+    own = [c.size for c in containers]
+    for c in reversed(containers):
+        c.main_size = c.size if c.in_main else c.main_size
+        if c.outer:
+            c.outer.size += c.size
+            c.outer.main_size += c.main_size
     while True:
-        beside = [any(c.aside for c in node.chain()) for node, _ in blocks]
-        if not any(beside) or any(node.in_article and not b for (node, _), b in zip(blocks, beside, strict=True)):
-            return beside
-        left = sum(len(text) for (_, text), b in zip(blocks, beside, strict=True) if not b)
-        sizes: dict[Container, int] = {}
-        for (node, text), hidden in zip(blocks, beside, strict=True):
-            for c in node.chain() if hidden else ():
-                if c.aside and (c.layout or node.in_article and not c.in_article):
-                    sizes[c] = sizes.get(c, 0) + len(text)
-        largest = max(sizes, key=sizes.get, default=None)
-        if largest is None or sizes[largest] <= left:
-            return beside
-        largest.aside = False
-
-
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+        for c in containers:
+            c.hidden = c.aside or c.outer is not None and c.outer.hidden
+        if any(size and c.in_main and not c.hidden for c, size in zip(containers, own, strict=True)):
+            return
+        left = sum(size for c, size in zip(containers, own, strict=True) if not c.hidden)
+        marked = [c for c in containers if c.aside]
+        most = max((c.claim() for c in marked), default=0)
+        if most <= left:
+            return
+        # Marked containers around the very same text are opened together.
+        around = None
+        for c in (c for c in marked if c.claim() == most):
+            node = c.outer if around else None
+            while node and node is not around:
+                node = node.outer
+            if around and not node:
+                break
+            c.aside, around = False, c
+
+
+def text_blocks(html: str) -> list[tuple[Container, str]]:
     """Blocks of text outside menus, notices and the like, with their containers.
 
     Inline tags and line breaks don't part a block.  White space inside a
-    block is one space, and character references are decoded.
+    block is one space, and character references are decoded.  The work grows
+    with the page, however deep its containers are nested.
     """
     here = Container("", None)
+    containers, opened = [here], Counter()
     parts: list[str] = []
     blocks: list[tuple[Container, str]] = []
 
@@ -151,69 +185,66 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if not token[2]:
             here = open_container(tag, token[4], here)
-        elif opened := next((c for c in here.chain() if c.tag == tag), None):
-            here = opened.outer
+            containers.append(here)
+            opened[tag] += 1
+        elif opened[tag]:
+            closed = ""
+            while closed != tag:
+                closed, here = here.tag, here.outer
+                opened[closed] -= 1
     end_block()
-    return [(node.path, text) for (node, text), beside in zip(blocks, beside_article(blocks), strict=True) if not beside]
-
-
-def text_key(path: tuple[str, ...], text: str) -> int:
-    """64-bit key of a text at its place in a page."""
-    return int.from_bytes(blake2b("\0".join((*path, text)).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+    hide_asides(containers, blocks)
+    return [(node, text) for node, text in blocks if not node.hidden]
 
 
 def main_text(html: str, fixed: set[int]) -> str:
-    """Varying blocks of the page, parted by an empty line.
+    """Blocks of the page without the host's fixed texts, parted by an empty line.
 
-    When article and main elements hold more of them than the rest of the page,
-    only theirs count.  A page of nothing but fixed texts keeps them.
+    Texts inside an article element always stay.  When article and main
+    elements hold more text than the rest of the page, only theirs counts.  A
+    page of nothing but fixed texts keeps them.
     """
     blocks = text_blocks(html)
-    blocks = [(path, text) for path, text in blocks if text_key(path, text) not in fixed] or blocks if fixed else blocks
-    inside = [text for path, text in blocks if any(label.partition(".")[0] in ("article", "main") for label in path)]
+    blocks = [(node, text) for node, text in blocks if node.in_article or key_of(text, node.place) not in fixed] or blocks if fixed else blocks
+    inside = [text for node, text in blocks if node.in_main]
     texts = [text for _, text in blocks]
     return "\n\n".join(inside if 2 * sum(map(len, inside)) > sum(map(len, texts)) else texts)
 
 
-def host_patterns(pages: DataFrame) -> DataFrame:
-    """Pattern of every host (``host``, ``fixed``), from all rows of ``host, html``.
+def page_parts(html: str) -> dict[int, Parts]:
+    """What a page adds to its host's wrapper: at every place, its texts, places within, and slots.
 
-    A pattern says which texts are fixed at their place, a path of containers;
-    all else varies.  A fixed text stands on at least ``FIXED_PAGES`` of the
-    host's pages and on most of those that have its place, so a template that
-    only some pages follow has fixed texts of its own.  Pages that share
-    their longest other text are copies and count once.
+    An article element is one slot.  A place that repeats counts once, with
+    the texts of all its copies.
     """
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple[int, int, int, int]] = []
-            for k, html in enumerate(batch.column("html")):
-                blocks = text_blocks(html.as_py())
-                longest = sorted({text for _, text in blocks}, key=lambda t: (-len(t), t))[:2]
-                page, other = (text_key((), t) for t in (*longest, "", "")[:2])
-                found = {(path, text) for path, text in blocks}
-                rows += [(k, text_key(path, ""), text_key(path, text), other if text == longest[0] else page) for path, text in found]
-                rows += [(k, text_key(path, ""), None, page) for path in {path for path, _ in found}]
-            row, place, text, page = zip(*rows, strict=True) if rows else ((),) * 4
-            columns = [batch.column("host").take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in (place, text, page))]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "place", "text", "page"])
-
-    rows = pages.select("host", "html").mapInArrow(places, "host string, place long, text long, page long")
-    counts = rows.distinct().groupBy("host", "place", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= FIXED_PAGES)
-    counts = counts.checkpoint()
-    all_pages = counts.where("text is null").select("host", "place", F.col("n").alias("of"))
-    fixed = counts.where("text is not null").join(all_pages, ["host", "place"]).where("2 * n > of")
-    return fixed.groupBy("host").agg(F.collect_set("text").alias("fixed"))
+    blocks = text_blocks(html)
+    longest = sorted({text for _, text in blocks}, key=lambda t: (-len(t), t))[:2]
+    page, other = (key_of(t) for t in (*longest, "", "")[:2])
+    found: dict[int, dict[int, list]] = {}
+    for node, text in blocks:
+        part = [SLOT, 1, None] if node.in_article else [key_of(text, node.place), 1, [other if text == longest[0] else page]]
+        while True:
+            is_new = node.place not in found
+            found.setdefault(node.place, {}).setdefault(part[0], part)
+            if not is_new:
+                break
+            inner = node.place
+            while node and node.place == inner:
+                node = node.outer
+            if not node:
+                break
+            part = [inner, 1, None]
+    return {place: list(parts.values()) for place, parts in found.items()}
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Reads ``page_id``, ``url`` and ``html``.  All pages of a host make its
-    pattern, and what is fixed there falls away from each of them.  Menus,
-    headers, footers, sidebars, notices, adverts, forms and reader comments are
-    also known by their tags and names.
+    Reads ``page_id``, ``url`` and ``html``.  The pages of a host are aligned
+    into its wrapper (see :mod:`stockledger.llm.wrappers`), and fixed texts
+    around the article fall away from each of them.  Menus, headers, footers,
+    sidebars, notices, adverts, forms and reader comments are also known by
+    their tags and names.
 
     A null or empty page has an empty text, and so has one without any text
     outside those parts.  Pages without a url form one host.  Repeated rows
@@ -222,7 +253,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     checkpoint_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    patterns = host_patterns(rows).checkpoint()
+    patterns = fixed_texts(rows, page_parts).checkpoint()
     if (patterns.agg(F.sum(F.size("fixed"))).first()[0] or 0) <= BROADCAST_TEXTS:
         patterns = F.broadcast(patterns)
     joined = rows.join(patterns, "host", "left").select("page_id", "url", "html", "host", "fixed")

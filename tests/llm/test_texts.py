@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+import time
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stockledger.llm import language_id, page_text, quality, queries, sharding, subwords, toxicity
+from stockledger.llm import language_id, page_text, quality, queries, sharding, subwords, toxicity, wrappers
 from tests.conftest import data_root
 
 ODD = [(1, ""), (2, None), (3, "  "), (4, "ok ✓ 漢字 ▁ \t!"), (4, "ok ✓ 漢字 ▁ \t!"), (None, "word " * 9000)]
@@ -173,3 +177,43 @@ def test_stages_tell_rows_apart_without_ids(spark):
         docs = stage(spark, docs, small)
     left = sorted((r.doc_id or 0, r.text) for r in docs.collect())
     assert left == [(0, "no id"), (0, clean), (1, "twice"), (2, "clean")]
+
+
+def test_headings_that_all_articles_share_stay(spark):
+    # Made-up recipes of one site, whose template has a fixed text around them.
+    recipe = "<h1>Soup {0}</h1><section><h2>Ingredients</h2><p>{0} leeks</p></section><h2>Method</h2><p>Boil for {0} minutes</p>"
+    want = [f"Soup {k}\n\nIngredients\n\n{k} leeks\n\nMethod\n\nBoil for {k} minutes" for k in range(12)]
+    for around in ("<article>{}</article>", "<main><article>{}</article><p>Cook with us</p></main>", "<div><p>Cook with us</p>{}<p>Bon appetit</p></div>"):
+        assert page_texts(spark, [around.replace("{}", recipe).format(k) for k in range(12)]) == want, around
+
+
+def longest_common(a: list[int], b: list[int]) -> int:
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+    return best[-1][-1]
+
+
+def test_alignment_matches_as_many_parts_as_possible():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = (rng.permutation(np.arange(1, 12))[: rng.integers(0, 11)].tolist() for _ in range(2))
+        pairs = wrappers.matches(*([[k, 1, []] for k in side] for side in (a, b)))
+        assert len(pairs) == longest_common(a, b) and all(a[i] == b[j] for i, j in pairs)
+        assert pairs == sorted(pairs) and len({j for _, j in pairs}) == len(pairs) == len({i for i, _ in pairs})
+
+
+def test_deep_pages_take_linear_time():
+    page = "<div class=sidebar>x" * 40_000 + "<article>" + "<div>y" * 40_000
+    start = time.process_time()
+    assert page_text.main_text(page, {1}).count("y") == 40_000
+    assert len(page_text.page_parts(page)) >= 1 and time.process_time() - start < 20
+
+
+def test_pages_are_read_without_the_package_on_executors():
+    found = cloudpickle.dumps((page_text.main_text, page_text.page_parts, wrappers.align))
+    code = "import pickle, sys; f = pickle.load(sys.stdin.buffer); print(f[0]('<p class=a>Hi</p>', {1}), len(f[1]('<p>x')))"
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=found, capture_output=True, cwd="/", env=clean, check=True)
+    assert done.stdout.split() == [b"Hi", b"1"]
