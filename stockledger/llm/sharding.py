@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,8 @@ from stockledger.session import checkpoint_dir
 
 # Largest slice of a shard that one task sorts.
 SLICE_ROWS = 1_000_000
-# numpy's exact hypergeometric draw takes populations below this.
-EXACT_DRAW = 10**9
+# What Stirling's formula leaves of log(n!), for n from 0 (unused) to 15.
+STIRLING_REST = np.array([0.0] + [math.lgamma(n + 1) - (n + 0.5) * math.log(n) + n - 0.5 * math.log(2 * math.pi) for n in range(1, 16)])
 
 
 def even_sizes(total: int, parts: int) -> np.ndarray:
@@ -22,22 +23,70 @@ def even_sizes(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts).astype(np.int64)
 
 
+def log_binomial(x: np.ndarray, n: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Log probability of ``x`` successes in ``n`` trials, by its distance from the mean.
+
+    Factorials of large numbers never come up, so it stays precise for trillions.
+    """
+
+    def rest(k: np.ndarray) -> np.ndarray:
+        large = np.maximum(k, 16.0)
+        return np.where(k < 16, STIRLING_REST[np.minimum(k, 15).astype(np.int64)], (1 / 12 - (1 / 360 - 1 / (1260 * large**2)) / large**2) / large)
+
+    def deviance(k: np.ndarray, mean: np.ndarray) -> np.ndarray:
+        off = (k - mean) / mean
+        return mean * ((1 + off) * np.log1p(off) - off)
+
+    inner = (x > 0) & (x < n)
+    k, m = np.where(inner, x, 1.0), np.where(inner, n, 2.0)
+    spread = 0.5 * np.log(2 * np.pi * k * (1 - k / m))
+    inside = rest(m) - rest(k) - rest(m - k) - deviance(k, m * p) - deviance(m - k, m * (1 - p)) - spread
+    return np.where(inner, inside, np.where(x > 0, n * np.log(p), n * np.log1p(-p)))
+
+
+def draw_first(first: np.ndarray, second: np.ndarray, taken: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``taken`` balls are of the first of two colours, for many urns at once.
+
+    Rejection under a flat top with exponential tails, which covers every
+    log-concave distribution, needs some four rounds at any size.
+    """
+    drawn = np.maximum(0, taken - second)
+    todo = np.flatnonzero(drawn < np.minimum(first, taken))
+    a, b, t = (x[todo].astype(np.float64) for x in (first, second, taken))
+    low, high, p = np.maximum(0, t - b), np.minimum(a, t), t / (a + b)
+    log_mass = lambda x, k: log_binomial(x, a[k], p[k]) + log_binomial(t[k] - x, b[k], p[k]) - log_binomial(t[k], a[k] + b[k], p[k])
+    mode = np.clip(np.floor((t + 1) * ((a + 1) / (a + b + 2))), low, high)
+    peak = log_mass(mode, slice(None))
+    top = np.exp(peak)
+    width = 1 + top / 2
+    left = np.arange(len(todo))
+    while len(left):
+        w, height = width[left], top[left]
+        u, v, accept = rng.random((3, len(left)))
+        far = np.where(u * (1 + w) <= w, v * w, w - np.log1p(-v))
+        x = mode[left] + np.rint(far / height) * rng.choice((-1, 1), len(left))
+        fits = (x >= low[left]) & (x <= high[left])
+        ratio = np.exp(log_mass(np.where(fits, x, mode[left]), left) - peak[left])
+        done = fits & (accept * np.minimum(1, np.exp(w - far)) <= ratio)
+        drawn[todo[left[done]]] = x[done].astype(np.int64)
+        left = left[~done]
+    return drawn
+
+
 def draw_counts(colors: np.ndarray, taken: int, rng: np.random.Generator) -> np.ndarray:
     """How many of each colour are among ``taken`` balls drawn without return.
 
-    From a billion balls on, the normal limit replaces the exact draw; totals
-    stay exact.
+    The colours are halved again and again, and each half's share is drawn exactly.
     """
-    if colors.sum() < EXACT_DRAW:
-        return rng.multivariate_hypergeometric(colors, taken, method="marginals")
-    drawn, left, rest = np.zeros_like(colors), taken, int(colors.sum())
-    for k, n in enumerate(colors.tolist()):
-        others = rest - n
-        low, high = max(0, left - others), min(n, left)
-        spread = np.sqrt(left * (n / rest) * (others / rest) * ((rest - left) / max(rest - 1, 1))) if rest else 0.0
-        drawn[k] = min(max(round(rng.normal(left * n / rest if rest else 0, spread)), low), high)
-        left, rest = left - int(drawn[k]), others
-    return drawn
+    levels = [np.pad(colors, (0, (1 << (len(colors) - 1).bit_length()) - len(colors)))]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].reshape(-1, 2).sum(axis=1))
+    drawn = np.array([taken], np.int64)
+    for level in levels[-2::-1]:
+        first, second = level.reshape(-1, 2).T
+        share = draw_first(first, second, drawn, rng)
+        drawn = np.stack([share, drawn - share], axis=1).ravel()
+    return drawn[: len(colors)]
 
 
 def matrix_row(part: int, part_rows: np.ndarray, slices: np.ndarray, seed: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import subprocess
 import sys
@@ -217,3 +218,26 @@ def test_pages_are_read_without_the_package_on_executors():
     clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code], input=found, capture_output=True, cwd="/", env=clean, check=True)
     assert done.stdout.split() == [b"Hi", b"1"]
+
+
+@pytest.mark.parametrize(("first", "second", "taken"), [(5, 7, 6), (1, 900, 450), (300, 500, 77), (40, 2, 41), (3000, 3000, 2999)])
+def test_draws_follow_their_law(first, second, taken):
+    n = 200_000
+    urns = [np.full(n, x) for x in (first, second, taken)]
+    drawn = np.bincount(sharding.draw_first(*urns, np.random.default_rng(3)), minlength=taken + 1)
+    log_choose = lambda a, b: math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1)
+    possible = range(max(0, taken - second), min(first, taken) + 1)
+    want = {k: n * math.exp(log_choose(first, k) + log_choose(second, taken - k) - log_choose(first + second, taken)) for k in possible}
+    assert drawn.sum() == sum(drawn[k] for k in possible) == n
+    common = [k for k in possible if want[k] >= 10]
+    chi = sum((drawn[k] - want[k]) ** 2 / want[k] for k in common)
+    assert chi < len(common) + 5 * math.sqrt(2 * len(common)) + 5
+
+
+def test_draws_from_trillions_have_the_right_spread():
+    colors = np.full(1000, 4 * 10**9)
+    drawn = sharding.draw_counts(colors, 10**12, np.random.default_rng(4))
+    assert drawn.sum() == 10**12 and len(drawn) == 1000
+    # Taking a quarter without return leaves three quarters of the variance.
+    variance = 10**12 * (1 / 1000) * (999 / 1000) * (3 / 4)
+    assert 0.85 < np.mean((drawn - 10**9.0) ** 2) / variance < 1.15
