@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from stockledger.llm.textbatch import SpanHasher, mix, ragged_positions, text_sl
 SPACE_MARK = "▁"
 NO_MERGE = np.iinfo(np.int64).max
 DROPOUT = 0.1
+# Words of more symbols are merged one by one, with a heap as their agenda.
+LONG_WORD = 200
 
 
 class SubwordModel:
@@ -60,6 +63,7 @@ class Encoder:
         self.symbol_of = np.arange(0x110000, dtype=np.int32) + model.size  # unknown characters keep their code
         self.symbol_of[list(model.char_ids)] = list(model.char_ids.values())
         self.hashed = SpanHasher()
+        self.pairs = dict(zip(model.pairs.tolist(), model.merged.tolist(), strict=True))
         self.piece_lengths = np.array([len(p) for p in model.piece_bytes])
         self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
         self.all_bytes = np.frombuffer(b"".join(model.piece_bytes), np.uint8)
@@ -68,8 +72,64 @@ class Encoder:
         """Whether words with these keys skip these merges (place and product as one number)."""
         return mix(keys + merges.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) < self.threshold
 
+    def merge_long(self, symbols: list[int], key: int | None) -> tuple[list[int], list[int]]:
+        """Merge one long word as :meth:`merge_words` does, in time that hardly grows faster than the word.
+
+        Returns its tokens and the merges made.
+        """
+        size, ranks, pairs = self.model.size, self.model.rank, self.pairs
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        made: list[int] = []
+
+        def candidates(places: list[int]) -> list[tuple[int, int, int, int]]:
+            """Merges that may start at these places, as rank, place, pair and product."""
+            found = []
+            for k in places:
+                if k >= 0 and after[k] < len(symbols) and symbols[after[k]] < size:
+                    pair = symbols[k] * size + symbols[after[k]]
+                    if (product := pairs.get(pair)) is not None:
+                        found.append((int(ranks[product]), k, pair, product))
+            if key is None or not found:
+                return found
+            skipped = self.skips(np.full(len(found), key, np.uint64), np.array([k * size + product for _, k, _, product in found]))
+            return [c for c, skip in zip(found, skipped.tolist(), strict=True) if not skip]
+
+        agenda = candidates(list(range(len(symbols))))
+        heapify(agenda)
+        while agenda:
+            _, k, pair, product = heappop(agenda)
+            right = after[k]
+            if symbols[k] < 0 or right >= len(symbols) or symbols[k] * size + symbols[right] != pair:
+                continue
+            made.append(k * size + product)
+            symbols[k], symbols[right], after[k] = product, -1, after[right]
+            if after[k] < len(symbols):
+                before[after[k]] = k
+            for c in candidates([before[k], k]):
+                heappush(agenda, c)
+        return [s for s in symbols if s >= 0], made
+
     def merge_words(
         self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of many words, their number in each word, all merges made, and their number in each word."""
+        long = lengths > LONG_WORD
+        if not long.any():
+            return self.merge_short(symbols, lengths, keys)
+        starts, order = np.cumsum(lengths) - lengths, np.argsort(long, kind="stable")
+        short = order[: len(order) - long.sum()]
+        results = self.merge_short(symbols[ragged_positions(starts[short], lengths[short])], lengths[short], None if keys is None else keys[short])
+        found = [self.merge_long(symbols[starts[k] : starts[k] + lengths[k]].tolist(), None if keys is None else int(keys[k])) for k in np.flatnonzero(long)]
+        out = []
+        for side in (0, 1):
+            values = np.concatenate([results[2 * side], *(np.array(f[side], np.int64) for f in found)])
+            counts = np.concatenate([results[2 * side + 1], [len(f[side]) for f in found]]).astype(np.int64)
+            back = np.argsort(order, kind="stable")
+            out += [values[ragged_positions((np.cumsum(counts) - counts)[back], counts[back])], counts[back]]
+        return tuple(out)
+
+    def merge_short(
+        self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Merge the symbols of many words at once.
 

@@ -241,3 +241,18 @@ def test_draws_from_trillions_have_the_right_spread():
     # Taking a quarter without return leaves three quarters of the variance.
     variance = 10**12 * (1 / 1000) * (999 / 1000) * (3 / 4)
     assert 0.85 < np.mean((drawn - 10**9.0) ** 2) / variance < 1.15
+
+
+def test_long_words_are_merged_alike_and_in_little_time():
+    encoder = subwords.Encoder(subwords.load_model(), 0.1, 1)
+    rng = np.random.default_rng(2)
+    words = [" " + "".join(rng.choice(list("etaonishr✓"), n)) for n in (201, 3, 700, 250, 12, 1500)]
+    symbols = encoder.symbol_of[np.array([ord(c) for w in words for c in w])]
+    lengths, keys = np.array([len(w) for w in words]), np.arange(6, dtype=np.uint64) * np.uint64(2**61 + 12345)
+    for dropped in (None, keys):
+        for one, other in zip(encoder.merge_words(symbols, lengths, dropped), encoder.merge_short(symbols, lengths, dropped), strict=True):
+            assert one.tolist() == other.tolist()
+    text = "".join(rng.choice(list("etaonishr"), 300_000))
+    start = time.process_time()
+    tokens, counts = encoder.encode([text], np.zeros(1, np.uint64))
+    assert encoder.decode(tokens, counts) == [text.encode()] and time.process_time() - start < 60
