@@ -28,7 +28,7 @@ _NAMES = {
         "weekday_profile", "product_mix_drift", "approx_distinct_documents", "plan_vs_actual_shipments",
         "storage_capacity", "days_of_cover", "restate_ledger",
     ],
-    io: ["ledger_csv_round_trip", "upsert_current_movements", "refresh_reports"],
+    io: ["ledger_csv_round_trip", "upsert_current_movements", "refresh_reports", "refresh_dashboard"],
     streams: ["stream_daily_flows", "stream_reorder_alerts", "stream_hourly_site_shipments"],
     cycle: ["run_planning_cycle", "run_nightly_update"],
     positions: [

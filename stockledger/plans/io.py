@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators import merge
+from stockledger.operators.dashboard import dashboard_rows
+from stockledger.operators.star import calendar_sort_keys
 from stockledger.plans.reports import report_inputs, standard_reports
+from stockledger.plans.star import split_fact_rows
 from stockledger.schemas import DAILY_INVENTORY
 from stockledger.session import output_dir
 from stockledger.sources.csv import csv_scan, csv_sink
+from stockledger.sources.store import publish_tables, read_published
 from stockledger.sources.tables import read_input
 
 
@@ -48,3 +52,12 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's figures and its calendar together, in place of the previous ones."""
+    ledger, sites, products, targets = report_inputs(spark, data_dir)
+    facts, _ = split_fact_rows(ledger, sites, products)
+    location = f"{output_dir(spark)}/dashboard/{data_key(data_dir)}"
+    tables = {"figures": dashboard_rows(facts, products, targets), "calendar": calendar_sort_keys(ledger)}
+    return read_published(spark, location, "figures", publish_tables(tables, location))

@@ -15,6 +15,7 @@ def reference_sql() -> dict[str, str]:
     return {
         **R.STANDARD_REPORTS_SQL,
         "refresh_reports": R.REFRESH_REPORTS_SQL,
+        "refresh_dashboard": S.REFRESH_DASHBOARD_SQL,
         "site_throughput": R.SITE_THROUGHPUT_SQL,
         "inventory_value": R.INVENTORY_VALUE_SQL,
         "alert_share": R.ALERT_SHARE_SQL,

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the star-schema and data-quality queries."""
 
-from stockledger.plans.sqltext import label_index, parsed_date, ratio
+from stockledger.plans.sqltext import KWH100, label_index, parsed_date, ratio
 from stockledger.schemas import DAILY_INVENTORY, DECIMAL_LIMITS, INPUTS, PRODUCTS, TEXT_LIMITS, WAREHOUSES
 
 _DATE_OK = f"{parsed_date('date')} IS NOT NULL"
@@ -166,3 +166,27 @@ SELECT row_number() OVER (ORDER BY quarter NULLS FIRST,
        units_shipped, closing_stock, reorder_flag, CAST(capacity_utilization_pct AS DECIMAL(6,2)) AS capacity_utilization_pct
 FROM f WHERE loaded
 """
+
+REFRESH_DASHBOARD_SQL = _LOADED + f""", g AS (
+  SELECT f.*, {KWH100} AS k100,
+         row_number() OVER (PARTITION BY quarter, warehouse_id, product_id ORDER BY date DESC, closing_stock DESC) AS in_quarter,
+         row_number() OVER (PARTITION BY warehouse_id, product_id ORDER BY date DESC, closing_stock DESC) AS in_all
+  FROM f JOIN products p ON p.id = f.product_id WHERE loaded
+), t AS (
+  SELECT quarter || ' ' || CAST(year AS VARCHAR) AS label, SUM(GWh) AS gwh
+  FROM (SELECT DISTINCT * FROM quarterly_deployments) GROUP BY 1
+  HAVING label IN (SELECT quarter FROM g)
+), c AS (
+  SELECT quarter AS quarter_label, warehouse_id, product_id,
+         SUM(CAST(units_shipped AS HUGEINT) * k100) / 1e8 AS shipped_gwh,
+         SUM(CAST(units_produced AS HUGEINT) * k100) / 1e8 AS produced_gwh,
+         COUNT(*) FILTER (WHERE reorder_flag) AS alert_days,
+         CAST(SUM(CAST(capacity_utilization_pct AS DECIMAL(6,2))) AS DOUBLE) / COUNT(*) AS avg_utilization_pct,
+         2.9 * CASE WHEN GROUPING(quarter) = 0 THEN SUM(CAST(closing_stock AS HUGEINT) * k100) FILTER (WHERE in_quarter = 1)
+                    ELSE SUM(CAST(closing_stock AS HUGEINT) * k100) FILTER (WHERE in_all = 1) END AS stock_usd
+  FROM g GROUP BY CUBE (quarter, warehouse_id, product_id)
+)
+SELECT c.*, CAST(CASE WHEN warehouse_id IS NULL AND product_id IS NULL THEN
+         (SELECT SUM(gwh) FROM t WHERE c.quarter_label IS NULL OR label = c.quarter_label) END AS DOUBLE) AS target_gwh
+FROM c
+"""
