@@ -95,7 +95,31 @@ def test_benchmark_items_inside_long_documents(spark, texts):
             (102, item.replace("six", "6")), (103, "yes no"), (104, "well yes no well")]
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "Yes, no!")], "item_id long, text string")
     found = decontaminate.contained_items(frame(spark, docs), items).collect()
-    assert {(r.doc_id, r.item_id): r.n_shared for r in found} == {(100, 1): 8, (101, 1): 7, (103, 4): 1}
+    assert {(r.doc_id, r.item_id): r.n_shared for r in found} == {(100, 1): 8, (101, 1): 7, (103, 4): 1, (104, 4): 1}
+
+
+def test_benchmark_items_equal_brute_force(spark):
+    """Made-up texts over few words, so that short and long items occur by chance."""
+    rng = random.Random(11)
+    draw = lambda n: " ".join(rng.choice("abcdef") for _ in range(n))
+    docs = [(k, draw(rng.choice([0, 1, 3, 6, 40, 400]))) for k in range(60)] + [(60, "他说今天天气很好，我们去公园吧"), (61, None)]
+    items = [(k, draw(1 + k % 9)) for k in range(40)] + [(40, "今天天气很好"), (41, "公园"), (42, "明天"), (43, None)]
+
+    def cut(text, width):
+        found = re.findall(r"[a-z]+|[\u4e00-\u9fff]", text or "")
+        return {tuple(found[i : i + width]) for i in range(len(found) - width + 1)}, len(found)
+
+    expected = {}
+    for item, text in items:
+        width = min(5, cut(text, 1)[1])
+        for doc, body in docs if width else []:
+            parts = cut(text, width)[0]
+            shared = len(parts & cut(body, width)[0])
+            if shared * 100 >= 80 * len(parts):
+                expected[doc, item] = shared
+    found = decontaminate.contained_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.n_shared for r in found} == expected and len(found) == len(expected)
+    assert {(60, 40), (60, 41)} <= set(expected)
 
 
 def test_empty_tables(spark):
