@@ -24,7 +24,9 @@ MARKS = "!|+"
 # What may part the letters of a word that is written with gaps.
 GAPS = " .*_-"
 # Least number of single characters in a row that are read across their gaps.
-SPACED_LETTERS = 4
+SPACED_LETTERS = 3
+# Most gap characters between two of them.
+GAP_LENGTH = 2
 # Log probability that a letter written twice is a stretched one.
 STRETCHED = -8.0
 
@@ -147,12 +149,14 @@ class Restorer:
         return list(zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True))
 
     def spaced_words(self, lower: np.ndarray) -> list[tuple[int, int]]:
-        """Rows of single letters or stand-ins with one gap between each two."""
+        """Rows of single letters or stand-ins with a short gap between each two."""
         word = IS_WORD[lower]
         single = np.flatnonzero(~word[:-2] & (IS_LETTER | IS_SYMBOL)[lower[1:-1]] & ~word[2:]) + 1
         if len(single) < SPACED_LETTERS:
             return []
-        linked = (np.diff(single) == 2) & IS_GAP[lower[single[:-1] + 1]]
+        gaps = np.cumsum(IS_GAP[lower])
+        between = np.diff(single) - 1
+        linked = (between <= GAP_LENGTH) & (np.diff(gaps[single]) == between)
         rows = [(int(single[a]), int(single[b]) + 1) for a, b in zip(*runs(linked), strict=True) if b - a + 1 >= SPACED_LETTERS]
         return [(a, b) for a, b in rows if IS_LETTER[lower[a:b]].any()]
 

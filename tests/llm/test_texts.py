@@ -48,6 +48,8 @@ def test_disguised_words_are_restored(spark, folder):
     assert restorer.restore("You 1d10t, l0ser! m0r0n w0r7hle$$ stuuuupid i d i o t") == "you idiot, loser! moron worthless stupid idiot"
     assert restorer.restore("the rest stays, 100% & $$$") == "the rest stays, 100% & $$$"
     assert restorer.restore("you are a s t u p i d person, s t u p i d i d i o t") == "you are a stupid person, stupid idiot"
+    assert restorer.restore("a s  t  u  p  i  d person") == restorer.restore("a s t u p i d person")
+    assert restorer.restore("the s-h-e left") == "the she left"
     assert restorer.restore("worthle$$ idio+ iiddiioott, idiot! loser!") == "worthless idiot idiot, idiot! loser!"
 
 
