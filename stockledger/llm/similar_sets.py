@@ -21,6 +21,8 @@ from stockledger.session import checkpoint_dir
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # The largest set of a size band over the smallest.
 BAND_GROWTH = 1.25
+# Signatures worth spending to keep two sets of a band from sharing a key for nothing.
+SHARED_KEY_COST = 1e5
 BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -49,32 +51,64 @@ def band_starts(limit: int) -> tuple[int, ...]:
     return tuple(starts)
 
 
+def spare_counts(most: int) -> list[int]:
+    """Numbers of spare segments to choose from: all small ones, then some eight for each doubling."""
+    found = [0]
+    while found[-1] < most:
+        found.append(found[-1] + max(1, found[-1] // 8))
+    return found
+
+
+def share_short(tokens: int, segments: int, groups: int, spare: int) -> float:
+    """Estimated share of sets of this size that have more unsigned segments than spare ones."""
+    if groups:  # all tokens of a segment may lie in the group that is left out
+        unsigned = groups * (1 - (groups - 1) / groups / segments) ** tokens - (groups - 1) * (1 - 1 / segments) ** tokens
+    else:
+        unsigned = (1 - 1 / segments) ** tokens + tokens / segments * (1 - 1 / segments) ** (tokens - 1)
+    mean = segments * max(unsigned, 1e-300)
+    logs = np.log(np.maximum(np.arange(spare + 1), 1)).cumsum()
+    return max(0.0, 1 - float(np.exp(np.arange(spare + 1) * math.log(mean) - mean - logs).sum()))
+
+
 def allocation(largest: int, percent: int) -> tuple[int, int, int]:
-    """Segments for a band, groups in each (0: single tokens), and spare segments.
+    """Segments for a band, groups in each (0: single tokens, below: see last), and spare segments.
 
     Two sets of at most ``largest`` tokens that reach the similarity differ in
     h tokens at most, so among h // 2 + 1 segments one differs by one token or
     none.  A signature leaves out one group of a segment's tokens, or one token.
     More groups make it tell more but cost more of them.  Where a segment has
-    nothing left to sign, a spare one stands in.
+    nothing left to sign, a spare one stands in.  Small sets that differ in one or
+    two tokens at most need no segments: so many tokens of the whole set are
+    left out, and their number stands, negative, for the groups.
+
+    Sets short of spare segments share keys with all their like, so the cost of
+    this grows with the square of their share.
     """
     h = 2 * largest * (100 - percent) // (100 + percent)
     if h == 0:
         return 1, 1, 0
-    choices = []
+    least = max(2, int(largest * percent / 100 / BAND_GROWTH))
+    choices = [(1 + largest + (largest * (largest - 1) // 2 if h == 2 else 0), 1, -h, 0)] if h <= 2 else []
     for groups in (0, 2, 3, 4):
-        for spare in range(h // 2 + 4):
+        for spare in spare_counts(h // 2 + 3):
             segments = h // 2 + 1 + spare
-            mean = largest * percent / 100 / BAND_GROWTH / segments
-            signed = mean * (groups - 1) / groups if groups else mean
             count = segments * groups if groups else largest + segments
-            empty = segments * (groups * math.exp(-signed) if groups else (1 + mean) * math.exp(-mean))
-            enough = sum(math.exp(k * math.log(empty) - empty - math.lgamma(k + 1)) for k in range(spare + 1))
-            cost = count + largest * max(0.0, 1 - enough)  # sets short of spare segments share keys with all their like
-            choices.append((cost, segments, groups, spare))
+            choices.append((count + SHARED_KEY_COST * share_short(least, segments, groups, spare) ** 2, segments, groups, spare))
     return min(choices)[1:]
 
 
+def sums_without(values: np.ndarray, most: int) -> np.ndarray:
+    """Sums of all values, and of all but one or, if ``most`` is 2, but two; some value always stays."""
+    total = values.sum()
+    found = [np.array([total])]
+    if len(values) > 1:
+        found.append(total - values)
+    if most == 2 and len(values) > 2:
+        first, second = np.triu_indices(len(values), 1)
+        found.append(total - values[first] - values[second])
+    return np.concatenate(found)
+
+
 def signatures(tokens: np.ndarray, percent: int, allocate: Callable[[int, int], tuple[int, int, int]] = allocation) -> np.ndarray:
     """Keys of which two sets that reach the similarity share at least one."""
     size, found = len(tokens), []
@@ -85,6 +119,10 @@ def signatures(tokens: np.ndarray, percent: int, allocate: Callable[[int, int],
     place, values = tokens >> np.uint64(20), mix(tokens ^ np.uint64(0xA0761D6478BD642F))
     while starts[band] * percent <= size * 100:  # the next band holds larger partners
         segments, groups, spare = allocate(starts[band + 1] - 1, percent)
+        if groups < 0:
+            found.append(mix(sums_without(values, -groups) + mix(np.array([band + 1], np.uint64))))
+            band += 1
+            continue
         cells = segments * max(groups, 1)
         cell = (place % np.uint64(cells)).astype(np.uint16 if cells < 1 << 16 else np.int64)
         order = np.argsort(cell, kind="stable")

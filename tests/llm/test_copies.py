@@ -148,3 +148,19 @@ def test_similar_sets_share_a_signature(percent):
             bits = sum(int(v).bit_count() for v in (similar_sets.sketch(x) ^ similar_sets.sketch(y)).view(np.uint64))
             assert bits <= len(x) + len(y) - 2 * both
     assert compared > 500
+
+
+@pytest.mark.parametrize(("sizes", "share"), [((3, 8), 0.0), ((8, 20), 1e-4), ((20, 60), 1e-5)])
+def test_short_different_sets_share_few_signatures(sizes, share):
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 2**63, int(rng.integers(*sizes))).astype(np.uint64)) for _ in range(3000)]
+    keys = np.concatenate([similar_sets.signatures(x, 80) for x in sets])
+    _, held = np.unique(keys, return_counts=True)
+    assert (held * (held - 1) / 2).sum() <= share * len(sets) * (len(sets) - 1) / 2
+
+
+def test_signatures_of_a_very_long_text_are_quick():
+    rng = np.random.default_rng(6)
+    x = np.unique(rng.integers(0, 2**63, 300_000).astype(np.uint64))
+    assert len(similar_sets.signatures(x, 80)) < 2 * len(x)
+    assert similar_sets.allocation(300_000, 80)[0] > 30_000
