@@ -22,7 +22,7 @@ IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # The largest set of a size band over the smallest.
 BAND_GROWTH = 1.25
 # Signatures worth spending to keep two sets of a band from sharing a key for nothing.
-SHARED_KEY_COST = 1e5
+SHARED_KEY_COST = 3e4
 BAND_KEY = np.uint64(0xE7037ED1A0B428DB)
 
 
