@@ -44,7 +44,7 @@ def flows_from_current(
 ) -> DataFrame:
     """Zero-filled daily flows from movements already reduced to one current version each."""
     valid = M.valid_movements(current, warehouses, products, start=start, end=end)
-    return L.zero_fill(M.daily_flows(valid), start=start, end=end)
+    return L.zero_fill(M.daily_flows(valid), start=start, end=end, tasks=L.series_tasks(warehouses, products))
 
 
 def ledger_from_current(
@@ -56,24 +56,30 @@ def ledger_from_current(
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
 ) -> DataFrame:
-    """Floored daily ledger from movements already reduced to one current version each.
-
-    Shuffles: the daily aggregate, then the daily rows by series for the
-    zero-fill; the storage limit is a small-table lookup and the run windows
-    reuse the series partitioning.
-    """
+    """Floored daily ledger from movements already reduced to one current version each."""
     valid = M.valid_movements(current, warehouses, products, start=start, end=end)
-    flows = L.zero_fill(M.daily_flows(valid), start=start, end=end)
-    with_limit = L.storage_capacity(flows, warehouses, products)
-    return L.daily_ledger(with_limit, safety_days=safety_days, opening_days=opening_days)
+    return ledger_from_flows(M.daily_flows(valid), warehouses, products, safety_days, opening_days, start, end)
 
 
 def ledger_from_flows(
-    flows: DataFrame, warehouses: DataFrame, products: DataFrame, safety_days: int = 7, opening_days: int = 9
+    daily: DataFrame,
+    warehouses: DataFrame,
+    products: DataFrame,
+    safety_days: int = 7,
+    opening_days: int = 9,
+    start: dt.date = PERIOD_START,
+    end: dt.date = PERIOD_END,
 ) -> DataFrame:
-    """Floored daily ledger from zero-filled flows per site and product."""
-    capacity = L.storage_capacity(flows.select(*SERIES).distinct(), warehouses, products)
-    return L.daily_ledger(flows, capacity, safety_days=safety_days, opening_days=opening_days)
+    """Floored daily ledger from the recorded days of each site and product.
+
+    Storage limits are looked up for the recorded days.  These are then dealt
+    out by series once, to so many tasks that each sorts a bounded number of
+    filled days, and the run windows reuse that partitioning.
+    """
+    with_limit = L.storage_capacity(daily, warehouses, products)
+    tasks = L.series_tasks(warehouses, products)
+    flows = L.zero_fill(with_limit, start=start, end=end, constant=["max_storage"], tasks=tasks)
+    return L.daily_ledger(flows, safety_days=safety_days, opening_days=opening_days)
 
 
 def movement_ledger(

@@ -28,19 +28,31 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.calendar import PERIOD_END, PERIOD_START, quarter_label
 from stockledger.functions.numeric import exact, idiv, round_ratio_int, typed_number
+from stockledger.session import tasks_for
 
 FLOW_COLUMNS = ("units_shipped", "units_produced", "units_received")
 SERIES = ("warehouse_id", "product_id")
+# Series that one task fills and sorts: some 200,000 rows over the whole period.
+SERIES_EACH = 256
+MOST_SERIES_TASKS = 4096
 # Largest storage limit that is told apart from larger ones.
 MOST_UNITS = 10**18
 
 
+def series_tasks(warehouses: DataFrame, products: DataFrame) -> int:
+    """Number of tasks for the series of these sites and products, counted as if each site had each product."""
+    pairs = warehouses.count() * products.count()
+    return tasks_for(warehouses.sparkSession, min(pairs, SERIES_EACH * MOST_SERIES_TASKS), SERIES_EACH)
+
+
 def zero_fill(
     daily: DataFrame,
     series: Sequence[str] = SERIES,
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
     flows: Sequence[str] = FLOW_COLUMNS,
+    constant: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give every series in ``daily`` a row for each day of ``start..end``; missing flows are 0.
 
@@ -51,8 +63,14 @@ def zero_fill(
     over the series.  No self-join and no lookup: one shuffle of the daily
     aggregates by series, and the output stays partitioned by series, so run
     windows on (series, quarter) need no further shuffle.
+
+    ``constant`` columns have one value per series, which every day gets.
+    ``tasks`` is the number of tasks that the series are dealt to; see
+    :func:`series_tasks`.
     """
     keys = list(series)
+    if tasks:
+        daily = daily.repartition(tasks, *keys)
     w = Window.partitionBy(*keys).orderBy("date")
     d = F.col("date")
     nxt = F.coalesce(F.lead("date").over(w), F.date_add(F.lit(end), 1))
@@ -60,11 +78,11 @@ def zero_fill(
     empty = F.array().cast("array<date>")
     before = F.when(first & (d > F.lit(start)), F.sequence(F.lit(start), F.date_sub(d, 1))).otherwise(empty)
     after = F.when(F.date_sub(nxt, 1) > d, F.sequence(F.date_add(d, 1), F.date_sub(nxt, 1))).otherwise(empty)
-    spread = daily.select(*keys, d.alias("_recorded"), *flows, F.concat(before, F.array(d), after).alias("_dates"))
-    days = spread.select(*keys, "_recorded", *flows, F.explode("_dates").alias("date"))
+    spread = daily.select(*keys, *constant, d.alias("_recorded"), *flows, F.concat(before, F.array(d), after).alias("_dates"))
+    days = spread.select(*keys, *constant, "_recorded", *flows, F.explode("_dates").alias("date"))
     on_day = F.col("date") == F.col("_recorded")
     return days.select(
-        *keys, "date", *[F.when(on_day, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in flows]
+        *keys, *constant, "date", *[F.when(on_day, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in flows]
     )
 
 
@@ -216,8 +234,9 @@ def daily_ledger(
         df = df.join(capacity.select("warehouse_id", "product_id", "max_storage"), ["warehouse_id", "product_id"], "left")
     if "quarter" not in df.columns:
         df = with_quarter(df)
-    df = days_of_cover(df, run, safety_days, opening_days)
-    df = running_stock(df, run)
+    # The running balance sorts each run by date; the totals of the run are then taken in that order too.
+    df = days_of_cover(running_balance(df, run), run, safety_days, opening_days)
+    df = df.withColumn("closing_stock", floored_stock(F.col("opening_stock")).cast("long"))
     return df.withColumn("reorder_flag", reorder_flag(F.col("closing_stock"), F.col("safety_stock"))).withColumn(
         "capacity_utilization_pct", capacity_utilization(F.col("closing_stock"), F.col("max_storage"))
     )

@@ -81,9 +81,11 @@ def production_stop_cover(ledger: DataFrame, warning_days: int = 7) -> DataFrame
     ended = days.select("*", F.inline(marks)).withColumn("ended", F.last("ends", ignorenulls=True).over(largest_first))
     lasting = ended.where("kind = 0").withColumn("lasting", F.date_diff("ended", "date").cast("long") - 1)
     short = F.col("lasting") < warning_days
+    # Days that stock lasted and the date in one number: its least value is the first of the shortest.
+    shortest = F.min(F.shiftleft("lasting", 32) + F.unix_date("date"))
     return lasting.groupBy(*SERIES, F.col("quarter").alias("quarter_label")).agg(
         F.min("lasting").alias("shortest_days"),
-        F.min(F.when(F.col("lasting").isNotNull(), F.struct("lasting", "date")))["date"].alias("shortest_date"),
+        F.date_from_unix_date(shortest.bitwiseAND(F.lit(2**32 - 1)).cast("int")).alias("shortest_date"),
         F.count_if(short & F.col("reorder_flag")).alias("warned_days"),
         F.count_if(short & ~F.col("reorder_flag")).alias("unwarned_days"),
     )

@@ -109,7 +109,7 @@ def restate(spark: SparkSession, location: str, rows: DataFrame, warehouses: Dat
     known = before.join(series, A.SERIES, "left_semi")
     flows = known.select(*A.SERIES, "date", *L.FLOW_COLUMNS).unionByName(changes)
     flows = flows.groupBy(*A.SERIES, "date").agg(*(F.sum(c).alias(c) for c in L.FLOW_COLUMNS)).where(_any_flow())
-    after = cut_lineage(A.ledger_from_flows(L.zero_fill(flows), warehouses, products).select(*A.LEDGER_COLUMNS))
+    after = cut_lineage(A.ledger_from_flows(flows, warehouses, products).select(*A.LEDGER_COLUMNS))
 
     changed_days = changes.groupBy(*A.SERIES, quarter_label("date").alias("quarter")).agg(F.count(F.lit(1)).alias("changed_days"))
     runs = cut_lineage(

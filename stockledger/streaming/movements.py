@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockledger.functions.calendar import PERIOD_END, PERIOD_START
 from stockledger.functions.text import normalized_type
-from stockledger.operators import ledger as L
+from stockledger.operators.analytics import ledger_from_flows
 from stockledger.schemas import STOCK_MOVEMENTS
 from stockledger.sources.store import last_batch_id, publish_tables, read_published
 
@@ -227,8 +227,7 @@ def reorder_alert_rows(warehouses: DataFrame, products: DataFrame) -> Callable[[
     """From daily totals, the site-product days closing below safety stock."""
 
     def finish(totals: DataFrame) -> DataFrame:
-        flows = L.zero_fill(daily_flow_rows(totals).drop("n_movements"))
-        ledger = L.daily_ledger(L.storage_capacity(flows, warehouses, products))
+        ledger = ledger_from_flows(daily_flow_rows(totals).drop("n_movements"), warehouses, products)
         return ledger.where(F.col("reorder_flag")).select(
             "warehouse_id", "product_id", "date", "closing_stock", F.col("safety_stock").cast("long")
         )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stockledger.operators import star as S
+from stockledger.operators.analytics import movement_ledger
+from stockledger.operators.ledger import SERIES_EACH
 from stockledger.operators.movements import current_movements
 from stockledger.schemas import DAILY_INVENTORY, STOCK_MOVEMENTS
 
@@ -42,3 +44,19 @@ def test_current_versions_limit_copies_map_side(spark):
     plan = cur._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert cur.count() == 199 and cur.where("movement_id = 1").count() == 1
+
+
+def test_series_are_dealt_out_by_their_number(spark):
+    # Made-up log: one shipment for each of 64 sites and 80 products.
+    t = F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz")
+    sites = spark.range(64).select(F.concat(F.lit("W"), "id").alias("id"), F.lit("1").alias("capacity_gwh"))
+    kinds = spark.range(80).select(F.concat(F.lit("P"), "id").alias("id"), F.lit(10.0).alias("capacity_kWh"))
+    log = sites.select(F.col("id").alias("warehouse_id")).crossJoin(kinds.select(F.col("id").alias("product_id"))).select(
+        "*", F.xxhash64("warehouse_id", "product_id").alias("movement_id"), F.lit("SHIP").alias("movement_type"),
+        F.lit(5).alias("quantity"), t.alias("event_time"), t.alias("recorded_at"),
+    )
+    ledger = movement_ledger(log, sites, kinds, start=dt.date(2024, 1, 1), end=dt.date(2024, 1, 3))
+    tasks = ledger.groupBy(F.spark_partition_id()).agg(F.count_distinct("warehouse_id", "product_id").alias("n")).collect()
+    assert sum(r.n for r in tasks) == 64 * 80
+    assert max(r.n for r in tasks) < 2 * SERIES_EACH
+    assert ledger.count() == 3 * 64 * 80
