@@ -8,9 +8,12 @@ from stockledger.operators import star as S
 from stockledger.operators.analytics import movement_ledger
 from stockledger.operators.ledger import SERIES_EACH
 from stockledger.operators.movements import current_movements
+from stockledger.plans import movements
 from stockledger.schemas import DAILY_INVENTORY, STOCK_MOVEMENTS
+from stockledger.session import new_run_dir
 
 import datetime as dt
+import re
 
 
 def test_surrogate_key_spreads_identical_rows(spark):
@@ -60,3 +63,20 @@ def test_series_are_dealt_out_by_their_number(spark):
     assert sum(r.n for r in tasks) == 64 * 80
     assert max(r.n for r in tasks) < 2 * SERIES_EACH
     assert ledger.count() == 3 * 64 * 80
+
+
+def test_duplicate_audit_deals_out_the_log_by_its_length(spark, monkeypatch):
+    # Made-up log: 4,000 movements, of which some are resent and some corrected.
+    folder = new_run_dir(spark, "audit_test")
+    t = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
+    later = t + F.expr("make_dt_interval(0, cast(id % 2 as int))")
+    first = spark.range(4000).select(F.col("id").alias("movement_id"), t.alias("recorded_at"))
+    again = spark.range(1000).select(F.col("id").alias("movement_id"), later.alias("recorded_at"))
+    known = {"movement_id", "recorded_at"}
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in STOCK_MOVEMENTS if f.name not in known | {"source"}]
+    first.unionByName(again).select("*", F.lit("wms").alias("source"), *others).write.parquet(f"{folder}/stock_movements.parquet")
+    monkeypatch.setattr(movements, "MOVEMENTS_EACH", 100)
+    audit = movements.duplicate_movement_audit(spark, folder)
+    assert [tuple(r) for r in audit.collect()] == [("wms", 5000, 500, 4000, 500)]
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(movement_id#\d+L?, 50\), REPARTITION_BY_NUM", plan)
