@@ -18,7 +18,7 @@ from stockledger.functions.calendar import quarter_label
 from stockledger.operators import analytics as A
 from stockledger.operators import ledger as L
 from stockledger.operators import movements as M
-from stockledger.session import cut_lineage
+from stockledger.session import keep_rows
 from stockledger.sources.parts import bucket, list_parts, part_names, publish_parts, read_parts
 
 MOVEMENTS, LEDGER = "movements", "ledger"
@@ -99,8 +99,8 @@ def restate(spark: SparkSession, location: str, rows: DataFrame, warehouses: Dat
     ``changed_days``, and the units shipped and alert days before and after.
     """
     stored = _stored(spark, location, MOVEMENTS, _EMPTY_MOVEMENTS)
-    versions = cut_lineage(newer_versions(stored, rows, warehouses, products))
-    changes = cut_lineage(flow_changes(versions))
+    versions = keep_rows(newer_versions(stored, rows, warehouses, products))
+    changes = keep_rows(flow_changes(versions))
     series = changes.select(*A.SERIES).distinct()
 
     buckets = part_names(series.select(bucket(*A.SERIES, buckets=SERIES_BUCKETS).alias("part")))
@@ -109,10 +109,10 @@ def restate(spark: SparkSession, location: str, rows: DataFrame, warehouses: Dat
     known = before.join(series, A.SERIES, "left_semi")
     flows = known.select(*A.SERIES, "date", *L.FLOW_COLUMNS).unionByName(changes)
     flows = flows.groupBy(*A.SERIES, "date").agg(*(F.sum(c).alias(c) for c in L.FLOW_COLUMNS)).where(_any_flow())
-    after = cut_lineage(A.ledger_from_flows(flows, warehouses, products).select(*A.LEDGER_COLUMNS))
+    after = keep_rows(A.ledger_from_flows(flows, warehouses, products).select(*A.LEDGER_COLUMNS))
 
     changed_days = changes.groupBy(*A.SERIES, quarter_label("date").alias("quarter")).agg(F.count(F.lit(1)).alias("changed_days"))
-    runs = cut_lineage(
+    runs = keep_rows(
         _run_totals(known, "before").join(_run_totals(after, "after"), A.RUN, "full_outer").join(changed_days, A.RUN, "left")
     )
     if not versions.isEmpty():

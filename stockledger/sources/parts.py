@@ -55,7 +55,8 @@ def publish_parts(
     for name, (rows, replaced) in changes.items():
         columns = T.StructType([f for f in rows.schema.fields if f.name != "part"])
         path = f"{location}/{version}/{name}"
-        spread = rows.repartition("part", *(sort or {}).get(name, [])[:1]).sortWithinPartitions("part", *(sort or {}).get(name, []))
+        # A part's rows stay together, so it gets few files; Spark splits only parts that are too large for one task.
+        spread = rows.hint("rebalance", F.col("part")).sortWithinPartitions("part", *(sort or {}).get(name, []))
         spread.write.partitionBy("part").parquet(path)
         written = part_names(spark.read.schema(T.StructType([*columns.fields, T.StructField("part", T.StringType())])).parquet(path))
         if extra := set(written) - set(replaced):

@@ -116,3 +116,15 @@ def test_planning_inputs_in_another_order_are_rejected(spark, data_dirs):
     assert read_input(spark, folder, "routes").columns == routes.columns
     with pytest.raises(ValueError, match="expected columns"):
         read_input(spark, folder, "routes", in_order=True)
+
+
+def test_a_part_gets_one_file(spark):
+    location = new_run_dir(spark, "files_test")
+    rows = spark.range(0, 3000, 1, 8).withColumn("part", (F.col("id") % 3).cast("string"))
+    # Tables this small would be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish_parts(spark, location, {"t": (rows, ["0", "1", "2"])}, sort={"t": ["id"]})
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(read_parts(spark, location, "t").inputFiles()) == 3 and read_parts(spark, location, "t").count() == 3000
