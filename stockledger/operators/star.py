@@ -14,7 +14,7 @@ from stockledger.functions.calendar import (
 from stockledger.functions.numeric import exact, idiv, round_half_up
 from stockledger.operators.params import pair_with_parameters
 from stockledger.operators.planning import mix_products
-from stockledger.session import cut_lineage
+from stockledger.session import keep_rows
 
 # Product lines that the target dimension has columns for.
 MIX_LINES = ("grid", "commercial", "home")
@@ -127,14 +127,14 @@ def surrogate_key(df: DataFrame, order: list, id_col: str = "id") -> DataFrame:
     window); each row's position within its sorted partition plus the row
     count of all earlier partitions gives its number.  Rows that tie on the
     whole order are identical, so the order among them does not matter.  The sorted rows are
-    checkpointed first so the counts and the numbering see the same
+    written out first so the counts and the numbering see the same
     partitioning, even if a task is retried on another executor.
     """
     # A unique last tie-breaker lets the range partitioner split a large group of identical
     # rows across tasks; identical rows still get consecutive numbers.
     spread = df.withColumn("_tie", F.monotonically_increasing_id())
     sorted_rows = spread.orderBy(*order, "_tie").drop("_tie").withColumn("_mid", F.monotonically_increasing_id())
-    sorted_rows = cut_lineage(sorted_rows)
+    sorted_rows = keep_rows(sorted_rows)
     with_part = sorted_rows.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS)
     )

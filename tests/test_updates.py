@@ -128,3 +128,12 @@ def test_a_part_gets_one_file(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(read_parts(spark, location, "t").inputFiles()) == 3 and read_parts(spark, location, "t").count() == 3000
+
+
+def test_numbering_reads_only_the_columns_in_use(spark):
+    from stockledger.operators.star import surrogate_key
+
+    rows = spark.range(500).select((-F.col("id")).alias("a"), F.col("id").cast("string").alias("b"))
+    numbered = surrogate_key(rows, [F.col("a")])
+    assert [r.b for r in numbered.orderBy("id").limit(3).collect()] == ["499", "498", "497"]
+    assert "ReadSchema: struct<_mid:bigint>" in numbered.select("id")._jdf.queryExecution().toString()
