@@ -57,3 +57,14 @@ def test_plan_ledger_reports_agree_with_written_ledger(spark, data_dirs):
     # Shipped totals per run equal the allocation exactly.
     alloc = planning.allocate_to_sites(spark, d).groupBy("quarter_label", "warehouse_id").agg(F.sum("units_shipped").alias("s"))
     assert {(r.quarter_label, r.warehouse_id): r.s for r in alloc.collect()} == want
+
+
+def test_movement_ledger_is_written_by_tasks_of_few_series(spark, data_dirs, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from stockledger.operators import ledger as L
+
+    monkeypatch.setattr(L, "SERIES_EACH", 16)
+    ledger = movements.movements_to_daily_ledger(spark, data_dirs["sf0.001"])
+    files = ledger.groupBy(F.input_file_name()).agg(F.count_distinct("warehouse_id", "product_id").alias("n")).collect()
+    assert max(r.n for r in files) < 48
