@@ -30,8 +30,7 @@ def movement_flows(
     end: dt.date = PERIOD_END,
 ) -> DataFrame:
     """Zero-filled daily flows per site and product from the current valid movements."""
-    current = M.current_movements(log.select("movement_id", "warehouse_id", "product_id", "movement_type",
-                                             "quantity", "event_time", "recorded_at"))
+    current = M.current_movements(log.select(*M.FLOW_INPUTS))
     return flows_from_current(current, warehouses, products, start, end)
 
 
@@ -44,7 +43,8 @@ def flows_from_current(
 ) -> DataFrame:
     """Zero-filled daily flows from movements already reduced to one current version each."""
     valid = M.valid_movements(current, warehouses, products, start=start, end=end)
-    return L.zero_fill(M.daily_flows(valid), start=start, end=end, tasks=L.series_tasks(warehouses, products))
+    tasks = L.series_tasks(warehouses, products)
+    return L.zero_fill(M.daily_flows(valid, tasks=tasks), start=start, end=end, tasks=tasks)
 
 
 def ledger_from_current(
@@ -58,7 +58,8 @@ def ledger_from_current(
 ) -> DataFrame:
     """Floored daily ledger from movements already reduced to one current version each."""
     valid = M.valid_movements(current, warehouses, products, start=start, end=end)
-    return ledger_from_flows(M.daily_flows(valid), warehouses, products, safety_days, opening_days, start, end)
+    daily = M.daily_flows(valid, tasks=L.series_tasks(warehouses, products))
+    return ledger_from_flows(daily, warehouses, products, safety_days, opening_days, start, end)
 
 
 def ledger_from_flows(
@@ -97,8 +98,7 @@ def movement_ledger(
     ``net_cum``, ``net_cum_min``, ``run_shipped``, ``run_days``,
     ``max_storage``) for the analytics below.
     """
-    current = M.current_movements(log.select("movement_id", "warehouse_id", "product_id", "movement_type",
-                                             "quantity", "event_time", "recorded_at"))
+    current = M.current_movements(log.select(*M.FLOW_INPUTS))
     return ledger_from_current(current, warehouses, products, safety_days, opening_days, start, end)
 
 

@@ -18,7 +18,7 @@ from stockledger.functions.calendar import quarter_label
 from stockledger.operators import analytics as A
 from stockledger.operators import ledger as L
 from stockledger.operators import movements as M
-from stockledger.session import keep_rows
+from stockledger.session import keep_rows, tasks_for
 from stockledger.sources.parts import bucket, list_parts, part_names, publish_parts, read_parts
 
 MOVEMENTS, LEDGER = "movements", "ledger"
@@ -55,8 +55,7 @@ def newer_versions(stored: DataFrame, rows: DataFrame, warehouses: DataFrame, pr
     ``counts`` tells whether a version enters the ledger.  It is stored, so a
     version is taken out again just as it was put in.
     """
-    columns = ["movement_id", "warehouse_id", "product_id", "movement_type", "quantity", "event_time", "recorded_at"]
-    latest = M.with_reason(M.current_movements(rows.select(*columns)), warehouses, products)
+    latest = M.with_reason(M.current_movements(rows.select(*M.FLOW_INPUTS)), warehouses, products)
     latest = latest.select(
         "movement_id",
         *(c for c in _VERSION if c not in ("date", "counts")),
@@ -72,7 +71,8 @@ def flow_changes(versions: DataFrame) -> DataFrame:
     """Difference that new versions make to the daily flows, without days that stay equal."""
     added = versions.where("counts").select(*_VERSION)
     removed = versions.where("before.counts").select("before.*").withColumn("quantity", -F.col("quantity"))
-    changes = M.daily_flows(added.unionByName(removed)).drop("n_movements")
+    tasks = tasks_for(versions.sparkSession, versions.count(), M.VERSIONS_EACH)
+    changes = M.daily_flows(added.unionByName(removed), tasks=tasks).drop("n_movements")
     return changes.where(_any_flow())
 
 

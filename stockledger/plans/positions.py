@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators import feedback, positions
 from stockledger.operators import movements as M
+from stockledger.operators.ledger import series_tasks
 from stockledger.plans.movements import movement_ledger
 from stockledger.sources.tables import read_input, read_inputs
 
 
 def _valid_movements(spark: SparkSession, data_dir: str, types: tuple[str, ...] = M.FLOW_TYPES) -> DataFrame:
     log, sites, kinds = read_inputs(spark, data_dir, "stock_movements", "warehouses", "products")
-    return M.valid_movements(M.current_movements(log), sites, kinds, types=types)
+    return M.valid_movements(M.current_movements(log.select(*M.FLOW_INPUTS)), sites, kinds, types=types)
 
 
 def daily_operations_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def plan_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_plan_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily plan weights for the second quarter of 2026 from the weekday pattern of the movement log."""
-    flows = M.daily_flows(_valid_movements(spark, data_dir))
+    tasks = series_tasks(*read_inputs(spark, data_dir, "warehouses", "products"))
+    flows = M.daily_flows(_valid_movements(spark, data_dir), tasks=tasks)
     return feedback.weekday_weights(flows, read_input(spark, data_dir, "routes"), dt.date(2026, 4, 1), dt.date(2026, 6, 30))
 
 

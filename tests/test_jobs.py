@@ -68,3 +68,16 @@ def test_movement_ledger_is_written_by_tasks_of_few_series(spark, data_dirs, mon
     ledger = movements.movements_to_daily_ledger(spark, data_dirs["sf0.001"])
     files = ledger.groupBy(F.input_file_name()).agg(F.count_distinct("warehouse_id", "product_id").alias("n")).collect()
     assert max(r.n for r in files) < 48
+
+
+def test_movement_ledger_reduces_the_log_in_tasks_of_few_rows(spark, data_dirs, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from stockledger.operators import movements as M
+
+    monkeypatch.setattr(M, "VERSIONS_EACH", 100)
+    movements.movements_to_daily_ledger(spark, data_dirs["sf0.001"])
+    classified = spark.read.parquet(f"{output_dir(spark)}/movements_to_daily_ledger/classified")
+    files = classified.groupBy(F.input_file_name()).agg(F.count(F.lit(1)).alias("n")).collect()
+    assert sum(r.n for r in files) > 2000
+    assert max(r.n for r in files) < 200

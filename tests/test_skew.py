@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stockledger.operators import star as S
+from stockledger.operators import movements as M
 from stockledger.operators.analytics import movement_ledger
 from stockledger.operators.ledger import SERIES_EACH
 from stockledger.operators.movements import current_movements
@@ -80,3 +81,33 @@ def test_duplicate_audit_deals_out_the_log_by_its_length(spark, monkeypatch):
     assert [tuple(r) for r in audit.collect()] == [("wms", 5000, 500, 4000, 500)]
     plan = audit._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(movement_id#\d+L?, 50\), REPARTITION_BY_NUM", plan)
+
+
+def test_log_is_dealt_out_before_it_is_sorted(spark, monkeypatch):
+    # Made-up log: 4,000 movements, and one that was resent 4,000 times.
+    monkeypatch.setattr(M, "VERSIONS_EACH", 100)
+    t = dt.datetime(2025, 1, 1)
+    movement = [F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(STOCK_MOVEMENTS[1:], ("W1", "P1", "SHIP", 5, t, t, "wms", "DOC", None))]
+    log = spark.range(8000).select(F.greatest(F.col("id") - 4000, F.lit(0)).alias("movement_id"), *movement)
+    current = current_movements(log)
+    tasks = current.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000
+    assert max(r["count"] for r in tasks) < 200
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    # Copies go before the sort, and nothing is sorted or collected before the shuffle.
+    sort, copies, shuffle = (plan.index(step) for step in ("Sort [movement_id", "HashAggregate", "Exchange hashpartitioning(movement_id"))
+    assert sort < copies < shuffle
+    assert not re.search("Sort|Aggregate|Window", plan[shuffle:].split("== Initial Plan")[0])
+
+
+def test_daily_flows_are_summed_in_the_given_number_of_tasks(spark):
+    # Made-up movements: two a day over 600 days, at two sites that take turns.
+    days = spark.range(1200).select(
+        F.concat(F.lit("W"), F.col("id") % 2).alias("warehouse_id"), F.concat(F.lit("P"), F.col("id") % 2).alias("product_id"),
+        F.lit("SHIP").alias("type"), F.lit(5).alias("quantity"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 600).cast("int")).alias("date"),
+    )
+    flows = M.daily_flows(days, tasks=30)
+    tasks = flows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 600 and max(r["count"] for r in tasks) < 60
+    assert flows.where("units_shipped = 10 and n_movements = 2").count() == 600
